@@ -71,7 +71,7 @@ def decode(messages: DataFrame, ent: Entity) -> DataFrame:
     valid = op.isin(*OPS)
     has_image = valid & op.isin(*IMAGE_OPS)
     after = F.when(has_image, F.col("_env.after"))
-    return materialize(parsed, [
+    return parsed.select(*[
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias("broker_time"),
