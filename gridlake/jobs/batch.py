@@ -381,3 +381,22 @@ def incremental_extract(spark: SparkSession, messages: DataFrame, lake: L.Lake,
     )
     spark.createDataFrame(progress, OFFSETS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(lake.offsets(name))
     return added.select(*changes.decoded_columns(ent))
+
+
+def register_gold_views(spark: SparkSession, lake: L.Lake) -> list[str]:
+    """Expose the gold tables of a lake as SQL views named after them."""
+    tables = {f"dim_{n}": read_gold(spark, lake, f"dim_{n}") for n in E.DIMENSIONS}
+    tables.update({t: read_gold(spark, lake, t) for t in FACT_GOLD})
+    return L.register_views(spark, tables)
+
+
+# Parent and child assets over the gold views, as SQL.
+PARENT_CHILD_SQL = """
+SELECT s.site_id, s.site_name,
+       c.asset_id AS child_asset_id, c.asset_name AS child_asset_name, c.asset_type AS child_asset_type,
+       p.asset_id AS parent_asset_id, p.asset_name AS parent_asset_name, p.asset_type AS parent_asset_type
+FROM dim_assets c
+JOIN dim_sites s ON s.site_id = c.site_id
+LEFT JOIN dim_assets p ON p.asset_id = c.parent_asset_id
+ORDER BY s.site_id, p.asset_id NULLS FIRST, c.asset_id
+"""

@@ -70,10 +70,16 @@ def fault_counts(faults: DataFrame, keys: list[str], day) -> DataFrame:
     )
 
 
-def daily_site_energy(hourly: DataFrame) -> DataFrame:
-    """Hourly energy rolled up to site and UTC day, exactly."""
-    return hourly.groupBy("site_id", utc_day("hour").alias("day")).agg(
-        exact_sum("total_power_consumption").alias("daily_energy")
+def daily_site_energy(hourly: DataFrame, time_col: str = "hour", power_col: str = "total_power_consumption") -> DataFrame:
+    """Energy per site and UTC day, exactly.
+
+    Takes hourly energy rows, or readings (``time_col="timestamp"``,
+    ``power_col="power_consumption"``): sums are exact, so rolling up the hours
+    or summing the readings directly gives the same totals, and the latter
+    saves the shuffle to the hourly grain.
+    """
+    return hourly.groupBy("site_id", utc_day(time_col).alias("day")).agg(
+        exact_sum(power_col).alias("daily_energy")
     )
 
 

@@ -22,7 +22,8 @@ def daily_utilization(spark: SparkSession, topics_dir: str) -> DataFrame:
 
 
 def daily_site_energy(spark: SparkSession, topics_dir: str) -> DataFrame:
-    return metrics.daily_site_energy(hourly_energy(spark, topics_dir))
+    """Daily site energy, summed exactly from the readings (equal to rolling up hourly energy)."""
+    return metrics.daily_site_energy(base.readings(spark, topics_dir), "timestamp", "power_consumption")
 
 
 def site_energy_baseline(spark: SparkSession, topics_dir: str) -> DataFrame:
@@ -45,7 +46,10 @@ def hourly_energy_row_dedup(spark: SparkSession, topics_dir: str) -> DataFrame:
 
 
 def top_energy_assets(spark: SparkSession, topics_dir: str, k: int = 10) -> DataFrame:
-    return analytics.top_energy_assets(hourly_energy(spark, topics_dir), base.dimension(spark, topics_dir, "assets"), k)
+    """Top-k assets by all-time energy, summed exactly from the readings (equal to summing hourly energy)."""
+    return analytics.top_energy_assets(
+        base.readings(spark, topics_dir), base.dimension(spark, topics_dir, "assets"), k, power_col="power_consumption"
+    )
 
 
 def site_avg_daily_energy(spark: SparkSession, topics_dir: str) -> DataFrame:

@@ -109,8 +109,12 @@ def read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFra
         raise
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]:
+    """Register lake tables as temporary views so they can be queried with Spark SQL.
+
+    Pass only the columns a query needs (``df.select(...)``) and the scan reads
+    only those; returns the view names.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return sorted(tables)

@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gridlake.entities import Entity, entity as lookup
+from gridlake.entities import FACT, Entity, entity as lookup
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -45,15 +45,19 @@ def topic_path(topics_dir: str, ent: Entity | str) -> str:
     return f"{base}/{ent.topic_table}"
 
 
-def read_topic(spark: SparkSession, topics_dir: str, ent: Entity | str, spread: bool = True) -> DataFrame:
+def read_topic(spark: SparkSession, topics_dir: str, ent: Entity | str, spread: bool | None = None) -> DataFrame:
     """Read one change topic in full from a folder of topic tables.
 
     Decoding JSON is CPU-bound, and a topic stored as one small file scans as a
     single task.  With ``spread`` such a topic (fewer scan partitions than the
     cluster has cores) is dealt round-robin over all cores before decoding.  A
-    large topic already scans as many partitions and is never reshuffled.
+    large topic already scans as many partitions and is never reshuffled.  By
+    default only fact topics are spread; dimension topics are small by nature.
     """
+    ent = _resolve(ent)
     df = spark.read.schema(MESSAGE_SCHEMA).parquet(topic_path(topics_dir, ent)).select(*MESSAGE_COLUMNS)
+    if spread is None:
+        spread = ent.model == FACT
     return spread_small(df) if spread else df
 
 

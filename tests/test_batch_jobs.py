@@ -77,3 +77,14 @@ def test_incremental_extract_reads_each_message_once(spark, scratch, topics):
     assert sorted(r["offset"] for r in first.collect()) == [0, 1, 2, 3]
     assert sorted(r["offset"] for r in second.collect()) == [4, 5, 6, 7, 8, 9]
     assert third.count() == 0
+
+
+def test_gold_views_answer_sql(spark, scratch, topics):
+    from gridlake.plans import assets
+
+    lake = Lake(os.path.join(scratch, "lake"))
+    B.run_pipeline(spark, topics, lake)
+    assert "dim_assets" in B.register_gold_views(spark, lake)
+    via_sql = [tuple(r) for r in spark.sql(B.PARENT_CHILD_SQL).collect()]
+    via_frames = [tuple(r) for r in assets.asset_parent_child(spark, topics).collect()]
+    assert via_sql == via_frames and via_sql
