@@ -75,9 +75,14 @@ def overwrite_partition(df: DataFrame, table: str, column: str, value: str | int
 
 
 def overwrite_partitions(df: DataFrame, table: str, column: str) -> None:
-    """Replace exactly the partitions present in ``df``; others stay untouched."""
+    """Replace exactly the partitions present in ``df``; others stay untouched.
+
+    Rows are rebalanced on the partition column first: adaptive execution
+    groups each date's rows into few files, splitting a heavy date across
+    tasks instead of writing one file per task and date.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", column).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(table)
@@ -92,11 +97,11 @@ def clear_partitions(spark: SparkSession, schema: T.StructType, table: str, colu
 
 
 def overwrite_table(df: DataFrame, table: str, partition_by: str | None = None) -> None:
-    """Replace a whole table."""
-    writer = df.write.mode("overwrite")
+    """Replace a whole table; a partitioned one is rebalanced on its partition column."""
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(table)
+        df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(table)
+    else:
+        df.write.mode("overwrite").parquet(table)
 
 
 def read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
