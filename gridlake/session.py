@@ -4,7 +4,8 @@ Iterative jobs cut their lineage with reliable checkpoints, and jobs that are
 not given an output folder write under a fresh folder there.  Both use the
 folder the cluster names as its checkpoint directory (``spark.checkpoint.dir``
 or ``SparkContext.setCheckpointDir``), which must be shared storage that every
-executor can reach.  The package never chooses that folder itself.
+executor can reach.  The package chooses that folder itself only for a
+local session that has none.
 """
 
 from __future__ import annotations
