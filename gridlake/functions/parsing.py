@@ -64,6 +64,39 @@ def to_date_any(c: str | Column) -> Column:
     )
 
 
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def typed_sql(kind: str, name: str) -> str:
+    """The typing rule of a field kind as SQL text over column ``name``.
+
+    Same rules as the Column builders above; one SQL expression per column
+    keeps building wide projections cheap.
+    """
+    c = sql_name(name)
+    if kind == E.TEXT:
+        return c
+    if kind in (E.BIGINT, E.INT):
+        target = "BIGINT" if kind == E.BIGINT else "INT"
+        return f"CASE WHEN {c} RLIKE {sql_literal(INTEGER_TEXT)} THEN try_cast({c} AS {target}) END"
+    if kind == E.DOUBLE:
+        return (f"CASE WHEN {c} RLIKE {sql_literal(NUMERIC_TEXT)} OR {c} RLIKE {sql_literal(SPECIAL_NUMBER_TEXT)} "
+                f"THEN try_cast({c} AS DOUBLE) END")
+    if kind == E.TIMESTAMP:
+        zoned = f"CASE WHEN {c} RLIKE {sql_literal(HAS_ZONE)} THEN {c} ELSE concat({c}, 'Z') END"
+        return f"CASE WHEN {c} RLIKE {sql_literal(ISO_DATE_TIME)} THEN try_to_timestamp({zoned}) END"
+    if kind == E.DATE:
+        return (f"CASE WHEN {c} RLIKE {sql_literal(EPOCH_DAY_TEXT)} THEN date_from_unix_date(try_cast({c} AS INT)) "
+                f"WHEN {c} RLIKE {sql_literal(ISO_DATE)} THEN try_to_date({c}, 'yyyy-MM-dd') END")
+    raise ValueError(f"unknown field kind {kind!r}")
+
+
 _TYPERS = {
     E.TEXT: lambda c: _col(c),
     E.BIGINT: to_bigint,
@@ -76,6 +109,8 @@ _TYPERS = {
 
 def typed(kind: str, c: str | Column) -> Column:
     """Type decoded text by a field kind from the entity specs."""
+    if isinstance(c, str):
+        return F.expr(typed_sql(kind, c))
     return _TYPERS[kind](c)
 
 

@@ -10,38 +10,39 @@ clean and rejected messages partition the input exactly.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake import entities as E
 from gridlake.entities import Entity
 from gridlake.functions import parsing
-from gridlake.functions.parsing import is_finite
 from gridlake.operators.changes import materialize
 
 REASONS = ("tombstone", "malformed", "delete", "bad_value", "incomplete")
 
 
-def _any(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conds, F.lit(False))
-
-
-def bad_value(ent: Entity, required: list[str]) -> Column:
-    """A required column whose text is present but types to NULL, NaN or infinity."""
+def bad_value_sql(ent: Entity, required: list[str]) -> str:
+    """SQL: a required column whose text is present but types to NULL, NaN or infinity."""
     conds = []
     for name in required:
-        text_present = F.col(f"_text_{name}").isNotNull()
-        unreadable = text_present & F.col(name).isNull()
+        col, text = parsing.sql_name(name), parsing.sql_name(f"_text_{name}")
+        cond = f"({text} IS NOT NULL AND {col} IS NULL)"
         if ent.kind(name) == E.DOUBLE:
-            unreadable = unreadable | (F.col(name).isNotNull() & ~is_finite(name))
-        conds.append(unreadable)
-    return _any(conds)
+            cond = f"({cond} OR ({col} IS NOT NULL AND (isnan({col}) OR abs({col}) = double('Infinity'))))"
+        conds.append(cond)
+    return " OR ".join(conds) or "false"
+
 
+def incomplete_sql(required: list[str]) -> str:
+    """SQL: a required column is missing."""
+    return " OR ".join(f"{parsing.sql_name('_text_' + name)} IS NULL" for name in required) or "false"
 
-def incomplete(required: list[str]) -> Column:
-    return _any([F.col(f"_text_{name}").isNull() for name in required])
+
+def reason_sql(ent: Entity, required: list[str]) -> str:
+    return (
+        "CASE WHEN value IS NULL THEN 'tombstone' WHEN op IS NULL THEN 'malformed' WHEN op = 'd' THEN 'delete' "
+        f"WHEN {bad_value_sql(ent, required)} THEN 'bad_value' WHEN {incomplete_sql(required)} THEN 'incomplete' END"
+    )
 
 
 def gate(decoded: DataFrame, ent: Entity, required: list[str] | None = None) -> DataFrame:
@@ -57,14 +58,7 @@ def gate(decoded: DataFrame, ent: Entity, required: list[str] | None = None) ->
         *[parsing.typed(kind, name).alias(name) for name, kind in ent.fields],
         *[F.col(name).alias(f"_text_{name}") for name in ent.field_names],
     ])
-    reason = (
-        F.when(F.col("value").isNull(), "tombstone")
-        .when(F.col("op").isNull(), "malformed")
-        .when(F.col("op") == "d", "delete")
-        .when(bad_value(ent, required), "bad_value")
-        .when(incomplete(required), "incomplete")
-    )
-    return typed.withColumn("reason", reason)
+    return typed.withColumn("reason", F.expr(reason_sql(ent, required)))
 
 
 def clean_versions(decoded: DataFrame, ent: Entity, required: list[str] | None = None) -> DataFrame:
