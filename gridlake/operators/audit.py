@@ -56,7 +56,12 @@ def duplicate_reading_keys(held_readings: DataFrame) -> DataFrame:
 
 
 def dangling_references(held: dict[str, DataFrame]) -> DataFrame:
-    """(entity, key_id, column_name, value) for references that match no held target."""
+    """(entity, key_id, column_name, value) for references that match no held target.
+
+    The distinct referenced values (far fewer than rows: readings repeat a
+    few thousand asset and sensor ids) are checked against the targets first;
+    only the rows holding a dangling value are then joined back.
+    """
     parts = []
     for name, rows in held.items():
         ent = E.entity(name)
@@ -66,10 +71,11 @@ def dangling_references(held: dict[str, DataFrame]) -> DataFrame:
             targets = held[target_name].where(F.col(target_col).isNotNull()).select(
                 F.col(target_col).alias("value")
             ).distinct()
-            refs = rows.where(F.col(column).isNotNull()).select(
-                F.lit(name).alias("entity"), "key_id", F.lit(column).alias("column_name"), F.col(column).alias("value")
-            )
-            parts.append(refs.join(targets, "value", "left_anti"))
+            refs = rows.where(F.col(column).isNotNull()).select("key_id", F.col(column).alias("value"))
+            dangling = refs.select("value").distinct().join(targets, "value", "left_anti")
+            parts.append(refs.join(dangling, "value", "inner").select(
+                F.lit(name).alias("entity"), "key_id", F.lit(column).alias("column_name"), "value"
+            ))
     return reduce(DataFrame.unionByName, parts).select("entity", "key_id", "column_name", "value")
 
 

@@ -102,7 +102,9 @@ def classify(messages: DataFrame, ent: Entity) -> DataFrame:
     broker time, partition, offset) has a byte-equal key and value.  The
     first copy of each (key, value) is found by a grouped ``min`` with map-side
     partial aggregation, then joined back; no group is ever collected into one
-    task, so a value re-sent millions of times stays cheap.
+    task, so a value re-sent millions of times stays cheap.  Values are
+    compared by their SHA-256 digest (with the exact key), so the shuffles
+    carry 32 bytes per message instead of the message.
     """
     env = F.from_json(F.col("value").cast("string"), T.StructType([T.StructField("op", T.StringType())]))
     op = env["op"]
@@ -117,14 +119,14 @@ def classify(messages: DataFrame, ent: Entity) -> DataFrame:
         key_id("key").alias("key_id"),
         kind.alias("kind"),
         "key",
-        "value",
+        F.sha2(F.col("value"), 256).alias("digest"),
     )
     first = (
-        labelled.where(F.col("value").isNotNull())
-        .groupBy("key", "value")
+        labelled.where(F.col("digest").isNotNull())
+        .groupBy("key", "digest")
         .agg(F.min(F.struct("broker_time", "partition", "offset")).alias("first"))
     )
-    joined = labelled.join(first, ["key", "value"], "left")
+    joined = labelled.join(first, ["key", "digest"], "left")
     first_pos = F.col("first")
     this_pos = F.struct("broker_time", "partition", "offset")
     return joined.select(
