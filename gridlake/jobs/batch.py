@@ -19,7 +19,8 @@ directory and return the table they wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -131,6 +132,20 @@ def read_gold(spark: SparkSession, lake: L.Lake, table: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stages
 
+def _in_parallel(tasks: list) -> None:
+    """Run independent Spark jobs of one stage concurrently; re-raise the first failure.
+
+    Spark schedules jobs submitted from several driver threads side by side,
+    so small tables of one stage do not wait for each other.
+    """
+    if not tasks:
+        return
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
+
 def extract_to_bronze(spark: SparkSession, topics_dir: str, lake: L.Lake, name: str, run_date=DEFAULT_RUN_DATE) -> None:
     """Read a topic in full, decode it and replace the run's bronze partition."""
     ent = E.entity(name)
@@ -151,11 +166,11 @@ def gate_to_silver(spark: SparkSession, lake: L.Lake, name: str, run_date=DEFAUL
     try:
         if ent.model == E.FACT:
             table = silver_with_event_date(silver.silver_table(gated, ent, with_time=True), ent)
-            L.overwrite_table(table, lake.silver(name), partition_by="load_date")
+            write_silver = partial(L.overwrite_table, table, lake.silver(name), partition_by="load_date")
         else:
-            L.overwrite_table(silver.silver_table(gated, ent, with_time=True), lake.silver(name))
+            write_silver = partial(L.overwrite_table, silver.silver_table(gated, ent, with_time=True), lake.silver(name))
         rejects = gated.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
-        L.overwrite_partition(rejects, lake.quarantine(name), "load_date", label)
+        _in_parallel([write_silver, partial(L.overwrite_partition, rejects, lake.quarantine(name), "load_date", label)])
     finally:
         gated.unpersist()
 
@@ -188,8 +203,10 @@ def compute_telemetry_gold(spark: SparkSession, lake: L.Lake) -> None:
               "pressure", "vibration", "power_consumption", "operating_mode"]
     readings = read_silver(spark, lake, "iot_telemetry").select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for table, df in telemetry_gold(readings).items():
-            L.overwrite_table(df, lake.gold(table), partition_by="load_date")
+        _in_parallel([
+            partial(L.overwrite_table, df, lake.gold(table), partition_by="load_date")
+            for table, df in telemetry_gold(readings).items()
+        ])
     finally:
         readings.unpersist()
 
@@ -200,18 +217,19 @@ def compute_fault_gold(spark: SparkSession, lake: L.Lake) -> None:
 
 def run_pipeline(spark: SparkSession, topics_dir: str, lake: L.Lake, run_date=DEFAULT_RUN_DATE,
                  entities: tuple[str, ...] = tuple(E.ENTITIES)) -> None:
-    """Source to bronze, bronze to silver and quarantine, silver to gold, in order."""
-    for name in entities:
-        extract_to_bronze(spark, topics_dir, lake, name, run_date)
-    for name in entities:
-        gate_to_silver(spark, lake, name, run_date)
-    for name in entities:
-        if E.entity(name).model == E.DIMENSION:
-            publish_dimension(spark, lake, name)
+    """Source to bronze, bronze to silver and quarantine, silver to gold.
+
+    Stages run in order, each reading the previous stage's tables; within a
+    stage the entities are independent and run concurrently.
+    """
+    _in_parallel([partial(extract_to_bronze, spark, topics_dir, lake, n, run_date) for n in entities])
+    _in_parallel([partial(gate_to_silver, spark, lake, n, run_date) for n in entities])
+    gold = [partial(publish_dimension, spark, lake, n) for n in entities if E.entity(n).model == E.DIMENSION]
     if "iot_telemetry" in entities:
-        compute_telemetry_gold(spark, lake)
+        gold.append(partial(compute_telemetry_gold, spark, lake))
     if "events" in entities:
-        compute_fault_gold(spark, lake)
+        gold.append(partial(compute_fault_gold, spark, lake))
+    _in_parallel(gold)
 
 
 def _lake(spark: SparkSession, lake_root: str | None) -> L.Lake:
