@@ -132,7 +132,7 @@ def read_gold(spark: SparkSession, lake: L.Lake, table: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stages
 
-def _in_parallel(tasks: list) -> None:
+def in_parallel(tasks: list) -> None:
     """Run independent Spark jobs of one stage concurrently; re-raise the first failure.
 
     Spark schedules jobs submitted from several driver threads side by side,
@@ -170,7 +170,7 @@ def gate_to_silver(spark: SparkSession, lake: L.Lake, name: str, run_date=DEFAUL
         else:
             write_silver = partial(L.overwrite_table, silver.silver_table(gated, ent, with_time=True), lake.silver(name))
         rejects = gated.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
-        _in_parallel([write_silver, partial(L.overwrite_partition, rejects, lake.quarantine(name), "load_date", label)])
+        in_parallel([write_silver, partial(L.overwrite_partition, rejects, lake.quarantine(name), "load_date", label)])
     finally:
         gated.unpersist()
 
@@ -203,7 +203,7 @@ def compute_telemetry_gold(spark: SparkSession, lake: L.Lake) -> None:
               "pressure", "vibration", "power_consumption", "operating_mode"]
     readings = read_silver(spark, lake, "iot_telemetry").select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _in_parallel([
+        in_parallel([
             partial(L.overwrite_table, df, lake.gold(table), partition_by="load_date")
             for table, df in telemetry_gold(readings).items()
         ])
@@ -222,14 +222,14 @@ def run_pipeline(spark: SparkSession, topics_dir: str, lake: L.Lake, run_date=DE
     Stages run in order, each reading the previous stage's tables; within a
     stage the entities are independent and run concurrently.
     """
-    _in_parallel([partial(extract_to_bronze, spark, topics_dir, lake, n, run_date) for n in entities])
-    _in_parallel([partial(gate_to_silver, spark, lake, n, run_date) for n in entities])
+    in_parallel([partial(extract_to_bronze, spark, topics_dir, lake, n, run_date) for n in entities])
+    in_parallel([partial(gate_to_silver, spark, lake, n, run_date) for n in entities])
     gold = [partial(publish_dimension, spark, lake, n) for n in entities if E.entity(n).model == E.DIMENSION]
     if "iot_telemetry" in entities:
         gold.append(partial(compute_telemetry_gold, spark, lake))
     if "events" in entities:
         gold.append(partial(compute_fault_gold, spark, lake))
-    _in_parallel(gold)
+    in_parallel(gold)
 
 
 def _lake(spark: SparkSession, lake_root: str | None) -> L.Lake:
