@@ -322,3 +322,45 @@ UNION ALL SELECT r.id, 'unknown_site', r.site_id FROM r WHERE site_id NOT IN (SE
 UNION ALL SELECT r.id, 'sensor_asset_mismatch', r.sensor_id FROM r JOIN s USING (sensor_id) WHERE s.asset_id <> r.asset_id
 UNION ALL SELECT r.id, 'building_site_mismatch', r.building_id FROM r JOIN b USING (building_id) WHERE b.site_id <> r.site_id
 UNION ALL SELECT r.id, 'asset_site_mismatch', r.asset_id FROM r JOIN a USING (asset_id) WHERE a.site_id <> r.site_id"""
+
+
+def _with_event_date(src: str) -> str:
+    return f"SELECT *, strftime(timezone('UTC', \"timestamp\"), '%Y%m%d') AS load_date FROM ({src})"
+
+
+_RUN = "'20250331'"
+ORACLES["batch_silver_gate"] = _with_event_date(READINGS)
+ORACLES["stream_telemetry_silver"] = _with_event_date(READINGS)
+ORACLES["stream_events_silver"] = _with_event_date(EVENTS)
+ORACLES["stream_dimension_upsert"] = latest(A)
+ORACLES["stream_gold_telemetry"] = HOURLY_ENERGY
+ORACLES["stream_gold_faults"] = DAILY_FAULTS
+ORACLES["batch_gold_faults"] = DAILY_FAULTS
+ORACLES["batch_extract_bronze"] = (
+    f"SELECT \"partition\", \"offset\", broker_time, op, {', '.join(_q(f) for f in T.field_names)}, {_RUN} AS load_date "
+    f"FROM ({decoded(T)})"
+)
+ORACLES["incremental_batch_extract"] = (
+    f"SELECT \"partition\", \"offset\", broker_time, op, {', '.join(_q(f) for f in T.field_names)} FROM ({decoded(T)}) "
+    "WHERE broker_time >= TIMESTAMPTZ '2025-02-15 00:00:00+00'"
+)
+ORACLES["batch_quarantine"] = " UNION ALL ".join(
+    f"SELECT '{ent.name}' AS entity, \"partition\", \"offset\", key, value, reason, {_RUN} AS load_date "
+    f"FROM ({gated(ent)}) WHERE reason IS NOT NULL"
+    for ent in E.ENTITIES.values()
+)
+ORACLES["quarantine_summary"] = f"""SELECT q.entity, q.reason, q.rejected, q.rejected / m.messages AS share FROM (
+  SELECT entity, reason, count(*) AS rejected FROM ({ORACLES["batch_quarantine"]}) GROUP BY ALL) q
+JOIN ({" UNION ALL ".join(f"SELECT '{ent.name}' AS entity, count(*) AS messages FROM {ent.topic_table}" for ent in E.ENTITIES.values())}) m
+USING (entity)"""
+ORACLES["batch_gold_dimensions"] = " UNION ALL ".join(
+    f"SELECT '{ent.name}' AS entity, {_q(ent.business_key)} AS business_key FROM ({latest(ent)})"
+    for ent in (SI, B, A, S)
+)
+ORACLES["batch_gold_telemetry"] = f"""
+SELECT 'fact_hourly_energy' AS gold_table, site_id, building_id, asset_id, {_HOUR} AS bucket_start FROM ({READINGS}) GROUP BY ALL
+UNION ALL
+SELECT 'fact_hourly_environment', site_id, building_id, asset_id, {_HOUR} FROM ({READINGS}) GROUP BY ALL
+UNION ALL
+SELECT 'fact_daily_utilization', site_id, building_id, asset_id,
+  CAST({_DAY} AS TIMESTAMP) AT TIME ZONE 'UTC' FROM ({READINGS}) GROUP BY ALL"""
