@@ -18,3 +18,9 @@ def approx_lateness_quantiles(spark: SparkSession, topics_dir: str, accuracy: in
 
 def approx_reporting_assets(spark: SparkSession, topics_dir: str, rsd: float = 0.01) -> DataFrame:
     return analytics.reporting_assets(base.readings(spark, topics_dir), rsd)
+
+
+def sensor_reporting_gaps(spark: SparkSession, topics_dir: str, min_gap_hours: int = 6) -> DataFrame:
+    """Per sensor, stretches of more than ``min_gap_hours`` without a reading: devices that drop
+    out intermittently show up here before they fall silent for good."""
+    return analytics.reporting_gaps(base.readings(spark, topics_dir), min_gap_hours)

@@ -42,3 +42,21 @@ def test_lateness_quantiles_within_one_percent_of_rank(spark, data_dir, scale):
             assert lo < hi, (entity, col, v)
             target = q * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (entity, col, v, lo, hi, target)
+
+
+@pytest.mark.parametrize("hours", [1, 6])
+def test_reporting_gaps_match_brute_force(spark, data_dir, hours):
+    folder = f"{data_dir}/sf0.01"
+    got = {(r["sensor_id"], r["gap_start"], r["gap_end"]): r["gap_seconds"]
+           for r in monitoring.sensor_reporting_gaps(spark, folder, hours).collect()}
+    by_sensor = {}
+    for r in base.readings(spark, folder).select("sensor_id", "timestamp").collect():
+        by_sensor.setdefault(r["sensor_id"], []).append(r["timestamp"])
+    expected = {}
+    for sensor, times in by_sensor.items():
+        times.sort()
+        for a, b in zip(times, times[1:]):
+            secs = int(b.timestamp()) - int(a.timestamp())
+            if secs > hours * 3600:
+                expected[(sensor, a, b)] = secs
+    assert got == expected
