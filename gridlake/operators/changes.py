@@ -3,8 +3,10 @@
 ``decode`` is the one place where message JSON is parsed: a single
 ``from_json`` over the whole envelope yields the operation, the declared
 after-image fields as text and the id of a delete's before-image.  Everything
-downstream works on these columns, and Catalyst prunes the fields a query
-does not use.
+downstream works on these columns.  The parse is kept behind a generator so
+that it runs exactly once per message (see :func:`parse_once`); the price is
+that unused JSON fields are still parsed, which is cheap next to parsing the
+envelope again for every filter.
 """
 
 from __future__ import annotations
