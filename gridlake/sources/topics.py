@@ -62,11 +62,17 @@ def read_topic(spark: SparkSession, topics_dir: str, ent: Entity | str, spread:
 
 
 def spread_small(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` over all cores when it has fewer partitions than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Repartition ``df`` over all cores when it has fewer partitions than cores.
+
+    Sessions without access to partition counts (Spark Connect) leave the
+    frame as it is.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_kafka_topic(
