@@ -31,3 +31,21 @@ def test_aggregates_partially_before_shuffle(spark, data_dir):
     df = energy.hourly_energy(spark, f"{data_dir}/sf0.001")
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "partial_" in text
+
+
+def test_run_date_filter_prunes_bronze_partitions(spark, scratch):
+    import os
+
+    from gridlake.jobs import batch
+    from gridlake.sources.lake import Lake
+    from tests.topics import CHANGELOG, write_topic
+
+    topics = os.path.join(scratch, "topics")
+    write_topic(spark, topics, "iot_telemetry", CHANGELOG)
+    lake = Lake(os.path.join(scratch, "lake"))
+    for day in ("2025-03-30", "2025-03-31"):
+        batch.extract_to_bronze(spark, topics, lake, "iot_telemetry", run_date=day)
+    df = batch.read_bronze(spark, lake, "iot_telemetry", "20250331")
+    text = plan_text(df)
+    assert "PartitionFilters: [isnotnull(load_date" in text and "20250331" in text
+    assert df.count() == len(CHANGELOG)
