@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.timeutil import utc_day
 from gridlake.operators import analytics, metrics
+from gridlake.operators.skew import salted_join
 from gridlake.plans import base
 
 
@@ -20,7 +21,7 @@ def site_daily_faults(spark: SparkSession, topics_dir: str) -> DataFrame:
     """Faults per site and UTC day, each event placed at its asset's current site."""
     faults = base.events(spark, topics_dir).where(F.col("event_type") == "Fault")
     assets = base.dimension(spark, topics_dir, "assets").select("asset_id", "site_id")
-    placed = faults.select("asset_id", "severity", "timestamp").join(assets, "asset_id", "inner")
+    placed = salted_join(faults.select("id", "asset_id", "severity", "timestamp"), assets, ["asset_id"], salt_by=["id"])
     return metrics.fault_counts(placed, ["site_id"], utc_day("timestamp").alias("day"))
 
 

@@ -47,3 +47,18 @@ def test_hot_asset_results_are_whole_without_broadcast(spark, scratch):
         plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     assert got == expected and any(r[1] == "HOT" for r in got)
+
+
+def test_salted_join_equals_plain_join(spark):
+    import pytest
+
+    from gridlake.operators.skew import salted_join
+
+    large = spark.createDataFrame([(i, "HOT" if i % 3 else f"K{i % 5}") for i in range(300)], "id long, k string")
+    small = spark.createDataFrame([("HOT", 1), ("K1", 2), ("K2", 3)], "k string, v int")
+    for how in ("inner", "left"):
+        plain = sorted(tuple(r) for r in large.join(small, ["k"], how).select("id", "k", "v").collect())
+        salted = sorted(tuple(r) for r in salted_join(large, small, ["k"], how, salt_by=["id"], buckets=7).select("id", "k", "v").collect())
+        assert salted == plain
+    with pytest.raises(ValueError):
+        salted_join(large, small, ["k"], "right")
