@@ -103,10 +103,11 @@ def classify(messages: DataFrame, ent: Entity) -> DataFrame:
     A message is redelivered when an earlier message of the topic (smaller
     broker time, partition, offset) has a byte-equal key and value.  The
     first copy of each (key, value) is found by a grouped ``min`` with map-side
-    partial aggregation, then joined back; no group is ever collected into one
-    task, so a value re-sent millions of times stays cheap.  Values are
-    compared by their SHA-256 digest (with the exact key), so the shuffles
-    carry 32 bytes per message instead of the message.
+    partial aggregation, so a value re-sent millions of times is combined
+    before the shuffle.  Messages are then marked by joining the first copies
+    back on (partition, offset), which is unique per message, so the join has
+    no hot key either.  Values are compared by their SHA-256 digest (with the
+    exact key), so the shuffles carry 32 bytes per message instead of the message.
     """
     env = F.from_json(F.col("value").cast("string"), T.StructType([T.StructField("op", T.StringType())]))
     op = env["op"]
@@ -123,17 +124,17 @@ def classify(messages: DataFrame, ent: Entity) -> DataFrame:
         "key",
         F.sha2(F.col("value"), 256).alias("digest"),
     )
-    first = (
+    firsts = (
         labelled.where(F.col("digest").isNotNull())
         .groupBy("key", "digest")
         .agg(F.min(F.struct("broker_time", "partition", "offset")).alias("first"))
+        .select(F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
+                F.lit(True).alias("_first"))
     )
-    joined = labelled.join(first, ["key", "digest"], "left")
-    first_pos = F.col("first")
-    this_pos = F.struct("broker_time", "partition", "offset")
+    joined = labelled.join(firsts, ["partition", "offset"], "left")
     return joined.select(
         "entity", "partition", "offset", "key_id", "kind",
-        F.coalesce(first_pos.isNotNull() & (first_pos != this_pos), F.lit(False)).alias("redelivered"),
+        (F.col("digest").isNotNull() & F.col("_first").isNull()).alias("redelivered"),
         "broker_time",
     )
 
