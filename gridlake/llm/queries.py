@@ -7,9 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import exact_topk, graph_search, html_text, packing, secrets, sharding, simhash, toxicity
+from gridlake.llm import exact_topk, graph_search, html_text, mixing, packing, repeated_text, secrets, sharding, simhash, toxicity
 
 SHARDS = 24
+# Target mix: sources that are web crawls weigh a third of curated ones together.
+CRAWLS = ("src0",)
+MIX_WEIGHTS = {
+    ("crawl",): 1.0, ("curated",): 3.0,
+    **{(domain, language): weight for domain in ("crawl", "curated") for language, weight in (("en", 5.0), ("de", 2.0), ("fr", 2.0), ("es", 1.5))},
+}
+MIX_SHARE = 0.9  # of all tokens
+MIX_EPOCHS = 2
+BYTES_PER_TOKEN = 4
 VECTOR_SCALE = 64
 QUERY_EVERY = 20
 NEAREST = 20
@@ -94,3 +103,22 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (third == 1).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted")
     )
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """Documents mixed to the target weights of domains, languages and sources."""
+    domain = F.when(F.col("source").isin(*CRAWLS), "crawl").otherwise("curated")
+    levels = {"domain": domain, "language": F.col("lang"), "source": F.col("source")}
+    tokens = F.ceil(F.octet_length("text") / BYTES_PER_TOKEN)
+    return mixing.mix(docs, levels, tokens, MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose documents so that domains, languages and sources have their target weights."""
+    return mix_documents(table(spark, folder, "documents")).select("doc_id", "lang", "source", "epoch")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages that earlier ones hold."""
+    found = repeated_text.remove_repeats(table(spark, folder, "documents"), ["doc_id"])
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
