@@ -40,9 +40,14 @@ def read_tokenizer(folder: str | None = None) -> str:
         return file.read()
 
 
+def pack_tokens(docs: DataFrame) -> DataFrame:
+    """The documents' tokens in training sequences."""
+    return packing.pack_documents(docs, read_tokenizer(), END_ID)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place every token of every document in a training sequence."""
-    pieces = packing.pack_documents(table(spark, folder, "documents"), read_tokenizer(), END_ID)
+    pieces = pack_tokens(table(spark, folder, "documents"))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("token_bytes").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
         "context_length", "step_group",
