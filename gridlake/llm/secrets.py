@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlake.session import cut_lineage
+
 ASSIGN_NAME = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 ASSIGN_VALUE = "[A-Za-z0-9+/_.=-]"
 LEAST_VALUE = 12  # characters of an assigned value
@@ -38,19 +40,22 @@ CHUNK = 512  # matches whose places are summed up together
 SPAN = "struct<start:int,kind:int,end:int>"
 
 
-def _ends(lengths: Column) -> Column:
-    """Running totals of an array of numbers, a chunk at a time so that long arrays stay cheap."""
+def _running(part: Column) -> Column:
+    """Running totals of a short array of numbers."""
     empty = F.array().cast("array<int>")
+    return F.aggregate(part, empty, lambda done, x: F.concat(done, F.array(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)) + x)))
 
-    def totals(part: Column) -> Column:
-        return F.aggregate(
-            part, empty, lambda done, x: F.concat(done, F.array(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)) + x))
-        )
 
-    chunks = F.transform(F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / CHUNK).cast("int")), lambda i: F.slice(lengths, i * CHUNK + 1, CHUNK))
-    inside = F.transform(chunks, totals)
-    after = totals(F.transform(inside, lambda part: F.element_at(part, -1)))
-    return F.flatten(F.zip_with(inside, after, lambda part, end: F.transform(part, lambda x: x + end - F.element_at(part, -1))))
+def _with_ends(docs: DataFrame, lengths: Column) -> DataFrame:
+    """Add _e, the running totals of an array, summed in chunks so that long arrays stay cheap."""
+    chunks = F.transform(
+        F.sequence(F.lit(0), F.floor((F.size("_l") - 1) / CHUNK).cast("int")), lambda i: F.slice("_l", i * CHUNK + 1, CHUNK)
+    )
+    last = F.transform("_i", lambda part: F.element_at(part, -1))
+    docs = docs.withColumn("_l", lengths).withColumn("_i", F.when(F.size("_l") > 0, F.transform(chunks, _running)))
+    docs = docs.withColumn("_t", _running(last))
+    whole = F.zip_with("_i", "_t", lambda part, end: F.transform(part, lambda x: x + end - F.element_at(part, -1)))
+    return docs.withColumn("_e", F.flatten(whole)).drop("_l", "_i", "_t")
 
 
 def _with_spans(docs: DataFrame, text: str, kind: str, pattern: str) -> DataFrame:
@@ -63,7 +68,7 @@ def _with_spans(docs: DataFrame, text: str, kind: str, pattern: str) -> DataFram
     parts = F.struct(found.alias("found"), gaps.alias("gaps"), *([kept.alias("kept")] if kind == "assign" else []))
     docs = docs.withColumn("_m", F.when(hit, parts))
     steps = F.flatten(F.zip_with(F.col("_m.gaps"), F.col("_m.found"), lambda g, m: F.array(g, F.coalesce(m, F.lit(0)))))
-    docs = docs.withColumn("_e", F.when(F.size("_m.found") > 0, _ends(steps)))
+    docs = _with_ends(docs, F.when(F.size("_m.found") > 0, steps))
     # Totals alternate: where a gap ends its match starts, and the next total is the match's end.
     spans = F.transform(
         F.col("_m.found"),
@@ -115,7 +120,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE) ->
     work = work.withColumn("base_spans", base).withColumn("_weak", weak)
     work = work.withColumn("_key", F.sha2("_text", 256)).drop(*names.values(), "_weak_text", "_text")
     candidates = work.where(F.size("_weak") > 0).select(F.col("_key").alias("key"), F.explode(F.concat("base_spans", "_weak")).alias("span"))
-    linked = _linked(candidates.distinct(), scope).withColumnRenamed("key", "_key")
+    linked = _linked(cut_lineage(candidates.distinct()), scope).withColumnRenamed("key", "_key")
     return (
         work.drop("_weak")
         .join(linked, "_key", "left")
