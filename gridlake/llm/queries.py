@@ -22,7 +22,7 @@ BYTES_PER_TOKEN = 4
 VECTOR_SCALE = 64
 QUERY_EVERY = 20
 NEAREST = 20
-TOXIC_TRAINING_ROWS = 5000
+TOXIC_TRAINING_ROWS = 3000
 TOXIC_FROM = 0.7
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1

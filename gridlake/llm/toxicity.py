@@ -39,8 +39,8 @@ DECAY = 0.6  # weight of each skipped character
 CODES = 40  # classes of characters: a to z apart, others by remainder
 PIECE = 24  # characters of a word compared at once; longer words are compared in pieces
 OVERLAP = 8
-LANDMARKS = 384
-LEAST_TEXTS = 2  # training texts that hold a word from which the machine learns
+LANDMARKS = 320
+LEAST_TEXTS = 3  # training texts that hold a word from which the machine learns
 TOP_WORDS = 6
 LONGEST = 100_000
 KNOWN_WORDS = 2_000_000
@@ -96,20 +96,23 @@ def landmark_vectors(words: pa.Array) -> np.ndarray:
     classes, word = coded(words)
     for number, inside, weight in subsequences(classes):
         np.add.at(out, (number[inside], np.broadcast_to(word[:, None], number.shape)[inside]), weight)
-    return out / np.maximum(np.linalg.norm(out, axis=0), 1e-9)
+    out /= np.sqrt(np.maximum(np.einsum("ij,ij->j", out, out), 1e-9))
+    return out
+
 
+def fit_margin(rows: np.ndarray, toxic: np.ndarray, clean: np.ndarray, penalty: float, steps: int = 60) -> np.ndarray:
+    """A linear machine with squared hinge loss, by Newton steps.
 
-def fit_margin(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float, steps: int = 60) -> np.ndarray:
-    """A linear machine with squared hinge loss, by Newton steps; the last column of ``rows`` is the constant."""
+    Every row counts as toxic and as clean, with the weights given; its last column is the constant.
+    """
     w = np.zeros(rows.shape[1])
     for _ in range(steps):
-        margin = labels * (rows @ w)
-        inside = margin < 1
-        part = rows[inside] * weights[inside, None]
-        gradient = penalty * w - part.T @ (labels[inside] * (1 - margin[inside]))
-        step = np.linalg.solve(part.T @ rows[inside] + penalty * np.eye(len(w)), gradient)
+        side = rows @ w
+        up, down = toxic * (side < 1), clean * (side > -1)
+        gradient = penalty * w - rows.T @ (up * (1 - side) - down * (1 + side))
+        step = np.linalg.solve((rows * (up + down)[:, None].astype(np.float32)).T @ rows + penalty * np.eye(len(w)), gradient)
         w -= step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-5:
             break
     return w
 
@@ -168,9 +171,9 @@ def train(texts: pa.Array, labels: np.ndarray, landmarks: int = LANDMARKS, penal
     spread, turn = np.linalg.eigh(basis.T @ basis)
     root = turn / np.sqrt(np.maximum(spread, 1e-3))
     seen = np.flatnonzero(np.bincount(number, minlength=len(vocabulary)) >= LEAST_TEXTS)
-    near = kernel(vocabulary.take(pa.array(seen)), basis) @ root
-    rows = np.column_stack([near, np.ones(len(near))])
-    w = fit_margin(np.concatenate([rows, rows]), np.repeat([1.0, -1.0], len(rows)), np.concatenate([bad[seen], fine[seen]]), penalty)
+    near = kernel(vocabulary.take(pa.array(seen)), basis) @ root.astype(np.float32)
+    rows = np.column_stack([near, np.ones(len(near), np.float32)])
+    w = fit_margin(rows, bad[seen], fine[seen], penalty)
     weights = np.append(basis @ (root @ w[:-1]), w[-1]).astype(np.float32)
     score = np.zeros(len(vocabulary))
     score[seen] = rows @ w
