@@ -31,7 +31,8 @@ from gridlake.llm.batches import text_chunks
 
 LENGTH = 50
 SEED_BYTES = 12  # length of the hashed strings
-SORTED_BYTES = 4 << 20  # text sorted at once, more only for one hash
+FEW_SYMBOLS = 1024  # symbols whose pairs need no names of their own
+SORTED_BYTES = 1 << 20  # text sorted at once, more only for one hash
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -39,12 +40,14 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     n = len(text)
     if n < 3:
         return np.array(sorted(range(n), key=lambda i: text[i:].tolist()), dtype=np.int64)
-    symbols = np.unique(text, return_inverse=True)[1] + 1
+    symbols = text if text.max() < FEW_SYMBOLS else np.unique(text, return_inverse=True)[1] + 1
     padded = np.concatenate([symbols, [0, 0, 0]]).astype(np.int64)
     size = int(padded.max()) + 1
     # One place past the end belongs to the sample when it closes the first third.
     sample = np.concatenate([np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)])
-    pair = np.unique(padded[:-1] * size + padded[1:], return_inverse=True)[1]
+    pair = padded[:-1] * size + padded[1:]
+    if size > FEW_SYMBOLS:
+        pair = np.unique(pair, return_inverse=True)[1]
     triples = pair[sample] * size + np.append(padded, 0)[sample + 2]
     names = np.unique(triples, return_inverse=True)[1] + 1
     if names.max() < len(sample):
@@ -148,6 +151,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not len(order):
         return
     part = table.take(pa.array(order))
+    del table, batches
     coded = part["window"].combine_chunks().dictionary_encode()
     code, docs, begin = coded.indices.to_numpy(), part["doc_id"].to_numpy(), part["start"].to_numpy()
     owner = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
@@ -160,6 +164,13 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     copies = docs > owner[code]
     out = [(docs[copies], begin[copies], begin[copies] + runs[code[copies]] + LENGTH - 1)]
     route = part["route"].to_numpy()[np.unique(code, return_index=True)[1]]
+    # A route's only window has no other text to match, so it isn't sorted.
+    several = np.zeros(len(route), bool)
+    several[1:] = route[1:] == route[:-1]
+    several[:-1] |= several[1:]
+    data, bounds = _slices(data, bounds[:-1][several], np.diff(bounds)[several])
+    code = np.where(several, np.cumsum(several) - 1, -1)[code]
+    runs, owner, route = runs[several], owner[several], route[several]
     at = 0
     while at < len(runs):
         upto = max(at + 1, int(np.searchsorted(bounds, bounds[at] + SORTED_BYTES)) - 1)
