@@ -119,7 +119,9 @@ def find_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE) ->
     weak = F.concat(*(F.coalesce(F.col(names[k]), none) for k in WEAK))
     work = work.withColumn("base_spans", base).withColumn("_weak", weak)
     work = work.withColumn("_key", F.sha2("_text", 256)).drop(*names.values(), "_weak_text", "_text")
-    candidates = work.where(F.size("_weak") > 0).select(F.col("_key").alias("key"), F.explode(F.concat("base_spans", "_weak")).alias("span"))
+    # A filter on the spans would be pushed below them and search every text again, so empty rows go afterwards.
+    parts = F.when(F.size("_weak") > 0, F.concat("base_spans", "_weak"))
+    candidates = work.select(F.col("_key").alias("key"), F.explode_outer(parts).alias("span")).where("span is not null")
     linked = _linked(cut_lineage(candidates.distinct()), scope).withColumnRenamed("key", "_key")
     return (
         work.drop("_weak")
