@@ -3,13 +3,10 @@
 The source stores measures as NUMERIC with two or three decimals.  Summing
 them as doubles makes totals depend on the order rows reach an aggregate,
 which differs between runs, partitionings and batch versus streaming.  These
-aggregates sum the measures as 64-bit integers of thousandths instead, which
+aggregates sum the measures as whole decimals of millionths instead, which
 is exact, and convert to double once at the end, so every plan gives the
 same, correctly rounded result.  They are ordinary declarative aggregates with
 map-side partial aggregation, so a hot group is combined before the shuffle.
-
-A value too large for the integer path (beyond 10^12) sends its whole group to
-a plain double sum rather than losing it.
 """
 
 from __future__ import annotations
@@ -17,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SCALE = 1000
-_LIMIT = 1e12
+SCALE = 1_000_000
 
 
 def _col(c: str | Column) -> Column:
@@ -26,24 +22,15 @@ def _col(c: str | Column) -> Column:
 
 
 def scaled(c: str | Column) -> Column:
-    """The value in thousandths as a long, NULL when it does not fit."""
-    c = _col(c)
-    return F.when(F.abs(c) < F.lit(_LIMIT), F.rint(c * F.lit(SCALE)).cast("long"))
+    """The value in millionths as a whole decimal."""
+    return F.rint(_col(c) * F.lit(SCALE)).cast("decimal(28,0)")
 
 
 def exact_sum(c: str | Column) -> Column:
-    """Sum of values with at most three decimals, exact, as double."""
-    c = _col(c)
-    s = scaled(c)
-    return F.when(
-        F.count(c) == F.count(s), F.sum(s) / F.lit(float(SCALE))
-    ).otherwise(F.sum(c))
+    """Sum of values with at most six decimals, as double, in whatever order they come."""
+    return F.sum(scaled(c)).cast("double") / F.lit(float(SCALE))
 
 
 def exact_mean(c: str | Column) -> Column:
-    """Arithmetic mean of values with at most three decimals, correctly rounded."""
-    c = _col(c)
-    s = scaled(c)
-    return F.when(
-        F.count(c) == F.count(s), F.sum(s) / (F.count(c) * F.lit(float(SCALE)))
-    ).otherwise(F.avg(c))
+    """Arithmetic mean of values with at most six decimals, as double."""
+    return F.sum(scaled(c)).cast("double") / (F.count(_col(c)) * F.lit(float(SCALE)))

@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 from gridlake import entities as E
 
 # Integer text: optional sign and digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # ISO-8601 date-time: date, 'T' (or a blank), time with optional fraction, optional zone.
 ISO_DATE_TIME = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-    r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
+    r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
-HAS_ZONE = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+HAS_ZONE = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 # Decimal or scientific number text, and the spellings of NaN and infinity.
-NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_NUMBER_TEXT = r"^([+-]?(?i:inf|infinity)|(?i:nan))$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-EPOCH_DAY_TEXT = r"^-?[0-9]{1,7}$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+SPECIAL_NUMBER_TEXT = r"^([+-]?(?i:inf|infinity)|(?i:nan))\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+EPOCH_DAY_TEXT = r"^-?[0-9]+\z"
+# A time without seconds before a zone, which needs them to be read.
+NO_SECONDS = r"([T ][0-9]{2}:[0-9]{2})(?=[Zz+-])"
 
 
 def _col(c: str | Column) -> Column:
@@ -52,7 +54,7 @@ def to_utc_timestamp(c: str | Column) -> Column:
     zone and read as UTC when it does not, whatever the session time zone."""
     c = _col(c)
     zoned = F.when(c.rlike(HAS_ZONE), c).otherwise(F.concat(c, F.lit("Z")))
-    return F.when(c.rlike(ISO_DATE_TIME), F.try_to_timestamp(zoned))
+    return F.when(c.rlike(ISO_DATE_TIME), F.try_to_timestamp(F.upper(F.regexp_replace(zoned, NO_SECONDS, "$1:00"))))
 
 
 def to_date_any(c: str | Column) -> Column:
@@ -90,7 +92,8 @@ def typed_sql(kind: str, name: str) -> str:
                 f"THEN try_cast({c} AS DOUBLE) END")
     if kind == E.TIMESTAMP:
         zoned = f"CASE WHEN {c} RLIKE {sql_literal(HAS_ZONE)} THEN {c} ELSE concat({c}, 'Z') END"
-        return f"CASE WHEN {c} RLIKE {sql_literal(ISO_DATE_TIME)} THEN try_to_timestamp({zoned}) END"
+        full = f"upper(regexp_replace({zoned}, {sql_literal(NO_SECONDS)}, '$1:00'))"
+        return f"CASE WHEN {c} RLIKE {sql_literal(ISO_DATE_TIME)} THEN try_to_timestamp({full}) END"
     if kind == E.DATE:
         return (f"CASE WHEN {c} RLIKE {sql_literal(EPOCH_DAY_TEXT)} THEN date_from_unix_date(try_cast({c} AS INT)) "
                 f"WHEN {c} RLIKE {sql_literal(ISO_DATE)} THEN try_to_date({c}, 'yyyy-MM-dd') END")

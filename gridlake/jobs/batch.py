@@ -389,8 +389,16 @@ def incremental_extract(spark: SparkSession, messages: DataFrame, lake: L.Lake,
         .drop("last_offset")
     )
     label = run_label(run_date)
-    L.overwrite_partition(changes.decode(fresh, ent), lake.bronze(name), "load_date", label)
-    added = read_bronze(spark, lake, name, label)
+    # Rows are appended, so an earlier extract of the same run date stays; what a failed
+    # extract has already written is recognized by its offsets and not written again.
+    written = read_bronze(spark, lake, name, label).select("partition", "offset")
+    new = changes.decode(fresh.join(written, ["partition", "offset"], "left_anti").select(*messages.columns), ent)
+    new.write.mode("append").parquet(f"{lake.bronze(name)}/load_date={label}")
+    added = (
+        read_bronze(spark, lake, name, label).join(F.broadcast(consumed), "partition", "left")
+        .where(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset")))
+        .select(*read_bronze(spark, lake, name, label).columns)
+    )
     progress = (
         added.groupBy("partition").agg(F.max("offset").alias("last_offset"))
         .unionByName(consumed)

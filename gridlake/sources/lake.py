@@ -58,6 +58,10 @@ class Lake:
     def stream_touched(self, entity: str) -> str:
         return self.path("stream", "touched", entity)
 
+    def stream_pending(self, entity: str, batch_id: int) -> str:
+        """One of two places for a dimension's next state, so the last batch's stays while this one's is written."""
+        return self.path("stream", "pending", entity, f"slot={batch_id % 2}")
+
     def offsets(self, entity: str) -> str:
         return self.path("offsets", entity)
 
@@ -97,9 +101,17 @@ def clear_partitions(spark: SparkSession, schema: T.StructType, table: str, colu
 
 
 def overwrite_table(df: DataFrame, table: str, partition_by: str | None = None) -> None:
-    """Replace a whole table; a partitioned one is rebalanced on its partition column."""
+    """Replace a whole table; a partitioned one is rebalanced on its partition column.
+
+    Partitions that ``df`` no longer has go too, whatever overwrite mode the session sets.
+    """
     if partition_by:
-        df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(table)
+        (
+            df.hint("rebalance", partition_by).write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(partition_by)
+            .parquet(table)
+        )
     else:
         df.write.mode("overwrite").parquet(table)
 

@@ -88,3 +88,26 @@ def test_gold_views_answer_sql(spark, scratch, topics):
     via_sql = [tuple(r) for r in spark.sql(B.PARENT_CHILD_SQL).collect()]
     via_frames = [tuple(r) for r in assets.asset_parent_child(spark, topics).collect()]
     assert via_sql == via_frames and via_sql
+
+
+def test_two_extracts_of_one_run_date_keep_all_messages(spark, scratch):
+    lake, folder = Lake(os.path.join(scratch, "lake")), os.path.join(scratch, "topics")
+    write_topic(spark, folder, "assets", [msg(i, "c", asset(i, f"A{i}")) for i in range(4)])
+    topic = spark.read.parquet(os.path.join(folder, "cdc_assets.parquet"))
+    assert B.incremental_extract(spark, topic.where("offset < 2"), lake, "assets").count() == 2
+    assert B.incremental_extract(spark, topic, lake, "assets").count() == 2
+    assert sorted(r["offset"] for r in B.read_bronze(spark, lake, "assets").collect()) == [0, 1, 2, 3]
+
+
+def test_rerun_drops_dates_that_no_longer_have_rows(spark, scratch):
+    from gridlake.sources.lake import overwrite_table
+
+    table = os.path.join(scratch, "table")
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for day in ("20240101", "20240102"):
+            overwrite_table(spark.createDataFrame([(1, day)], "id int, load_date string"), table, "load_date")
+        assert spark.read.parquet(table).count() == 1
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
