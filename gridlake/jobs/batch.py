@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from gridlake import entities as E
 from gridlake.functions.timeutil import day_start, load_date_text, utc_day
 from gridlake.operators import changes, metrics, quality, silver
-from gridlake.session import scratch_folder
+from gridlake.session import cut_lineage, scratch_folder
 from gridlake.sources import lake as L
 from gridlake.sources.topics import read_topic
 
@@ -382,7 +382,8 @@ def incremental_extract(spark: SparkSession, messages: DataFrame, lake: L.Lake,
     Returns the decoded rows this run added to bronze.
     """
     ent = E.entity(name)
-    consumed = L.read_table(spark, lake.offsets(name), OFFSETS_SCHEMA)
+    # Kept apart from the table, which this run replaces.
+    consumed = cut_lineage(L.read_table(spark, lake.offsets(name), OFFSETS_SCHEMA))
     fresh = (
         messages.join(F.broadcast(consumed), "partition", "left")
         .where(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset")))
