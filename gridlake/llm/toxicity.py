@@ -34,7 +34,7 @@ from gridlake.llm.batches import text_chunks
 
 ORDER = 5  # characters of a subsequence
 GAP = 1  # characters skipped between two of them at most
-FEATURES = 100_003  # hashed subsequences
+FEATURES = 50_021  # hashed subsequences
 DECAY = 0.6  # weight of each skipped character
 CODES = 40  # classes of characters: a to z apart, others by remainder
 PIECE = 24  # characters of a word compared at once; longer words are compared in pieces
@@ -110,7 +110,11 @@ def fit_margin(rows: np.ndarray, toxic: np.ndarray, clean: np.ndarray, penalty:
         side = rows @ w
         up, down = toxic * (side < 1), clean * (side > -1)
         gradient = penalty * w - rows.T @ (up * (1 - side) - down * (1 + side))
-        step = np.linalg.solve((rows * (up + down)[:, None].astype(np.float32)).T @ rows + penalty * np.eye(len(w)), gradient)
+        curve = penalty * np.eye(len(w))
+        for i in range(0, len(rows), 8192):  # so that no second copy of all rows is needed
+            part = rows[i : i + 8192]
+            curve += (part * (up + down)[i : i + 8192, None]).T @ part
+        step = np.linalg.solve(curve, gradient)
         w -= step
         if np.abs(step).max() < 1e-5:
             break
