@@ -9,6 +9,8 @@ filled.  Power is summed exactly (see ``gridlake.functions.exact``).
 
 from __future__ import annotations
 
+from zoneinfo import available_timezones
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,3 +129,20 @@ def building_hourly_utilization(readings: DataFrame) -> DataFrame:
     return agg.select(
         "building_id", "hour", (F.lit(100.0) * F.col("_running") / F.col("_all")).alias("utilization_pct")
     )
+
+
+def local_daily_energy(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """Energy and number of readings per site and day on the site's own clock.
+
+    A site without a row or without the exact name of an IANA time zone counts in UTC.
+    The session's time zone has no part in it.
+    """
+    # "localtime" and "Factory" are entries of zone folders, not zones that name a place's clock.
+    names = sorted(available_timezones() - {"localtime", "Factory"})
+    zones = sites.select("site_id", F.when(F.col("timezone").isin(*names), F.col("timezone")).alias("_zone"))
+    utc = "TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, CAST(unix_micros(timestamp) AS DECIMAL(20, 0)) / 1000000)"
+    placed = readings.select("site_id", "timestamp", "power_consumption").join(zones, "site_id", "left").withColumn("timezone", F.coalesce("_zone", F.lit("UTC")))
+    day = F.to_date(F.expr(f"convert_timezone('UTC', timezone, {utc})"))
+    return placed.groupBy("site_id", day.alias("local_day"), "timezone").agg(
+        exact_sum("power_consumption").alias("daily_energy"), F.count(F.lit(1)).alias("readings")
+    )

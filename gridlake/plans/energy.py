@@ -26,6 +26,11 @@ def daily_site_energy(spark: SparkSession, topics_dir: str) -> DataFrame:
     return metrics.daily_site_energy(base.readings(spark, topics_dir), "timestamp", "power_consumption")
 
 
+def site_timezone_daily_energy(spark: SparkSession, topics_dir: str) -> DataFrame:
+    """Daily site energy with days cut in each site's own time zone."""
+    return metrics.local_daily_energy(base.readings(spark, topics_dir), base.dimension(spark, topics_dir, "sites"))
+
+
 def site_energy_baseline(spark: SparkSession, topics_dir: str) -> DataFrame:
     return metrics.site_energy_baseline(daily_site_energy(spark, topics_dir))
 

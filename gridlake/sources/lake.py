@@ -12,7 +12,8 @@ Layout (every table is Parquet; the root must be shared storage)::
     stream/quarantine/<entity>/batch_id=N   stream rejects by micro-batch
     stream/touched/<entity>/batch_id=N      event dates a micro-batch rewrites
     offsets/<entity>                        consumed offsets of incremental extracts
-    checkpoints/<query>/<entity>            streaming checkpoints
+    checkpoints/<entity>                    streaming checkpoints
+    live_tail/                              messages after a tail's start, laid out like a lake
 
 Batch and streaming share the silver and gold layout, so either can maintain
 them (one writer per table at a time).  Partitions are replaced whole by
@@ -65,8 +66,8 @@ class Lake:
     def offsets(self, entity: str) -> str:
         return self.path("offsets", entity)
 
-    def checkpoint(self, query: str, entity: str) -> str:
-        return self.path("checkpoints", query, entity)
+    def checkpoint(self, entity: str) -> str:
+        return self.path("checkpoints", entity)
 
 
 def with_partition_column(schema: T.StructType, column: str, kind: T.DataType | None = None) -> T.StructType:
