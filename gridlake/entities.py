@@ -9,7 +9,7 @@ package reads these specs instead of hard-coding column lists.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # Field kinds.  Decoding always yields text; typing maps each kind to a type.
 TEXT = "text"
@@ -146,6 +146,10 @@ EVENTS = Entity(
 )
 
 ENTITIES: dict[str, Entity] = {e.name: e for e in (SITES, BUILDINGS, ASSETS, SENSORS, TELEMETRY, EVENTS)}
+# The central plants that supply the buildings: the same rows in topics of their own.
+PLANT_ASSETS = replace(ASSETS, name="plant_assets", topic_table="cdc_plant_assets", foreign_keys=(("parent_asset_id", "plant_assets", "asset_id"),))
+PLANT_EVENTS = replace(EVENTS, name="plant_events", topic_table="cdc_plant_events", foreign_keys=(("asset_id", "plant_assets", "asset_id"),))
+PLANTS: dict[str, Entity] = {e.name: e for e in (PLANT_ASSETS, PLANT_EVENTS)}
 DIMENSIONS = ("sites", "buildings", "assets", "sensors")
 FACTS = ("iot_telemetry", "events")
 
@@ -160,6 +164,6 @@ RUNNING = "running"
 def entity(name: str) -> Entity:
     """Look an entity up by its source table name; an unknown name is an error."""
     try:
-        return ENTITIES[name]
+        return (ENTITIES | PLANTS)[name]
     except KeyError:
-        raise ValueError(f"unknown entity {name!r}; known: {sorted(ENTITIES)}") from None
+        raise ValueError(f"unknown entity {name!r}; known: {sorted(ENTITIES | PLANTS)}") from None

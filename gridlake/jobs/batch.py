@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from gridlake import entities as E
 from gridlake.functions.timeutil import day_start, load_date_text, utc_day
-from gridlake.operators import changes, metrics, quality, silver
+from gridlake.operators import changes, history, metrics, quality, silver
 from gridlake.session import cut_lineage, scratch_folder
 from gridlake.sources import lake as L
 from gridlake.sources.topics import read_topic
@@ -417,13 +417,16 @@ def register_gold_views(spark: SparkSession, lake: L.Lake) -> list[str]:
     return L.register_views(spark, tables)
 
 
-# Parent and child assets over the gold views, as SQL.
-PARENT_CHILD_SQL = """
-SELECT s.site_id, s.site_name,
-       c.asset_id AS child_asset_id, c.asset_name AS child_asset_name, c.asset_type AS child_asset_type,
-       p.asset_id AS parent_asset_id, p.asset_name AS parent_asset_name, p.asset_type AS parent_asset_type
-FROM dim_assets c
-JOIN dim_sites s ON s.site_id = c.site_id
-LEFT JOIN dim_assets p ON p.asset_id = c.parent_asset_id
-ORDER BY s.site_id, p.asset_id NULLS FIRST, c.asset_id
-"""
+def dimension_history(spark: SparkSession, topics_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write the history of all assets, of buildings and of plants; returns the table written."""
+    table = _lake(spark, lake_root).gold("asset_history")
+    parts = []
+    for ent in (E.ASSETS, E.PLANT_ASSETS):
+        gated = quality.gate(changes.decode(read_topic(spark, topics_dir, ent), ent), ent)
+        parts.append(history.versions(gated, ent).select(
+            F.lit(ent.name).alias("entity"), "asset_id", "version", "valid_from", "valid_to",
+            *[c for c in ent.field_names if c != "asset_id"],
+        ))
+    written = reduce(DataFrame.unionByName, parts)
+    L.overwrite_table(written, table)
+    return L.read_table(spark, table, written.schema)

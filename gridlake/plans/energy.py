@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake import entities as E
-from gridlake.operators import analytics, metrics, quality
+from gridlake.operators import analytics, history, metrics, quality, restatements
 from gridlake.plans import base
 
 
@@ -69,3 +69,15 @@ def abnormal_site_energy(spark: SparkSession, topics_dir: str, k: float = 2.0) -
 
 def telemetry_outliers(spark: SparkSession, topics_dir: str, threshold: float = 3.0) -> DataFrame:
     return analytics.telemetry_outliers(base.readings(spark, topics_dir), threshold)
+
+
+def energy_by_type_as_was(spark: SparkSession, topics_dir: str) -> DataFrame:
+    """Daily energy by asset type and manufacturer, as each asset was when it was read."""
+    versions = history.versions(base.gated(spark, topics_dir, "assets"), E.ASSETS)
+    return history.energy_by_type(base.readings(spark, topics_dir), versions)
+
+
+def site_energy_restatements(spark: SparkSession, topics_dir: str, grace: int = 86_400) -> DataFrame:
+    """What late readings and corrections changed in each site's daily energy."""
+    clean = base.gated(spark, topics_dir, "iot_telemetry").where("reason IS NULL AND id IS NOT NULL")
+    return restatements.site_energy_restatements(clean, grace)

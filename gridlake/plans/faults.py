@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.timeutil import utc_day
-from gridlake.operators import analytics, metrics
+from gridlake.operators import analytics, bursts, metrics
 from gridlake.operators.skew import salted_join
 from gridlake.plans import base
 
@@ -31,3 +31,9 @@ def frequent_fault_assets(
     return analytics.frequent_fault_assets(
         daily_faults(spark, topics_dir), base.dimension(spark, topics_dir, "assets"), as_of, threshold
     )
+
+
+def event_burst_detection(spark: SparkSession, topics_dir: str, min_faults: int = 5, window: int = 3600) -> DataFrame:
+    """Bursts of faults of single assets, in the buildings and at the central plants."""
+    events = base.events(spark, topics_dir).unionByName(base.silver_table(spark, topics_dir, "plant_events"))
+    return bursts.fault_bursts(events, min_faults, window)

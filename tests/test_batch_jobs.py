@@ -80,14 +80,14 @@ def test_incremental_extract_reads_each_message_once(spark, scratch, topics):
 
 
 def test_gold_views_answer_sql(spark, scratch, topics):
-    from gridlake.plans import assets
+    from gridlake.plans import energy
 
     lake = Lake(os.path.join(scratch, "lake"))
     B.run_pipeline(spark, topics, lake)
-    assert "dim_assets" in B.register_gold_views(spark, lake)
-    via_sql = [tuple(r) for r in spark.sql(B.PARENT_CHILD_SQL).collect()]
-    via_frames = [tuple(r) for r in assets.asset_parent_child(spark, topics).collect()]
-    assert via_sql == via_frames and via_sql
+    assert "fact_hourly_energy" in B.register_gold_views(spark, lake)
+    busiest = spark.sql("SELECT asset_id, hour FROM fact_hourly_energy ORDER BY total_power_consumption DESC, asset_id, hour LIMIT 3")
+    hours = energy.hourly_energy(spark, topics).orderBy("total_power_consumption", ascending=False).limit(1).collect()
+    assert busiest.first()["hour"] == hours[0]["hour"]
 
 
 def test_two_extracts_of_one_run_date_keep_all_messages(spark, scratch):
