@@ -33,8 +33,3 @@ def day_start(d: str | Column) -> Column:
 def load_date_text(d: str | Column) -> Column:
     """A date as the yyyyMMdd text used for lake partitions."""
     return F.date_format(_col(d), "yyyyMMdd")
-
-
-def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from start to end, negative when end comes first."""
-    return F.unix_seconds(_col(end)) - F.unix_seconds(_col(start))

@@ -61,20 +61,6 @@ def gate(decoded: DataFrame, ent: Entity, required: list[str] | None = None) ->
     return typed.withColumn("reason", F.expr(reason_sql(ent, required)))
 
 
-def clean_versions(decoded: DataFrame, ent: Entity, required: list[str] | None = None) -> DataFrame:
-    """Typed images that pass the gate, one row per message."""
-    return gate(decoded, ent, required).where(F.col("reason").isNull())
-
-
-def quarantine(decoded: DataFrame, ent: Entity, required: list[str] | None = None) -> DataFrame:
-    """Messages that yield no clean version, with raw key and value and one reason."""
-    return (
-        gate(decoded, ent, required)
-        .where(F.col("reason").isNotNull())
-        .select("partition", "offset", "key", "value", "reason")
-    )
-
-
 def distinct_tuples(df: DataFrame, columns: list[str]) -> DataFrame:
     """Exact de-duplication over ``columns`` (NULL equals NULL), partially
     aggregated before the shuffle so a heavily copied tuple is combined early."""
