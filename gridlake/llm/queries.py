@@ -56,7 +56,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Spread documents over shards of nearly equal bytes, equal texts together."""
-    return sharding.shard_documents(table(spark, folder, "documents"), SHARDS).select(
+    return sharding.shard_documents(table(spark, folder, "documents").select("doc_id", "text"), SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
@@ -69,7 +69,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Count and place the credentials in every document."""
-    found = secrets.find_secrets(table(spark, folder, "documents"))
+    found = secrets.find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
     counts = [
         F.size(F.filter("base_spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(secrets.STRONG)
     ]
@@ -102,7 +102,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity, learning from two thirds of the labelled ones."""
     third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
-    docs = table(spark, folder, "documents")
+    docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").where(third != 1).select(F.col("doc_id").alias("id"), "toxic")
     scored = toxicity.add_toxicity(docs, labels, TOXIC_TRAINING_ROWS, ["doc_id"])
     return scored.select(
@@ -120,7 +120,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Choose documents so that domains, languages and sources have their target weights."""
-    return mix_documents(table(spark, folder, "documents")).select("doc_id", "lang", "source", "epoch")
+    return mix_documents(table(spark, folder, "documents").select("doc_id", "text", "lang", "source")).select("doc_id", "lang", "source", "epoch")
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
