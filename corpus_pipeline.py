@@ -13,14 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.llm import queries, secrets, simhash, toxicity
+from gridlake.llm.columns import with_columns_apart
 from gridlake.session import scratch_folder
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")  # those that the stages read; others pass through
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier does not find toxic; it learns from the labelled ones among them."""
     labels = queries.table(spark, sf_dir, "labels").select(F.col("doc_id").alias("id"), "toxic")
-    scored = toxicity.add_toxicity(docs, labels, queries.TOXIC_TRAINING_ROWS, docs.columns)
-    return scored.where(F.col("toxicity") < queries.TOXIC_FROM).drop("toxicity")
+
+    def clean(rows: DataFrame) -> DataFrame:
+        return toxicity.add_toxicity(rows, labels, queries.TOXIC_TRAINING_ROWS, rows.columns).where(F.col("toxicity") < queries.TOXIC_FROM)
+
+    return with_columns_apart(docs, COLUMNS, clean)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,12 +37,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials masked and their lengths adjusted."""
-    return secrets.mask_secrets(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    masked = with_columns_apart(docs, COLUMNS, secrets.mask_secrets)
+    return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the proportions of the target weights, some more than once."""
-    return queries.mix_documents(docs).select(*docs.columns)
+    return with_columns_apart(docs, COLUMNS, queries.mix_documents)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
