@@ -3,8 +3,9 @@
 Vectors are dealt to shards, and each shard links its vectors into a directed graph.
 A greedy search of the graph built so far proposes neighbours for a vector; pruning
 keeps a proposal only if no kept neighbour is closer to it, by the factor RELAX, than
-the vector itself, which leaves near and far edges that lead on.  Every query then
-runs a beam search in each shard, and the shards' findings are merged.
+the vector itself, which leaves near and far edges that lead on.  Copies of one vector
+share a place in the graph, since pruning would cut them off from each other.  Every
+query then runs a beam search in each shard, and the shards' findings are merged.
 
 A last component that brings all vectors to one length turns the largest inner
 product into the smallest distance, so the graph needs one measure only.  Scores are
@@ -96,12 +97,17 @@ def prune(points: np.ndarray, at: np.ndarray, proposed: np.ndarray) -> np.ndarra
     return kept
 
 
-def build_graph(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pruned graph of the points, and the points at which searches start."""
+def starts_of(n: int) -> np.ndarray:
+    """The points at which searches of a graph of n points start."""
+    return np.random.default_rng(SEED).permutation(n)[:8]
+
+
+def build_graph(points: np.ndarray) -> np.ndarray:
+    """The pruned graph of the points, which all differ."""
     n = len(points)
     order = np.random.default_rng(SEED).permutation(n)
     graph = np.full((n, DEGREE), -1)
-    starts = order[: min(n, 8)]
+    starts = starts_of(n)
     graph[starts] = prune(points, starts, np.tile(starts, (len(starts), 1)))
     added = len(starts)
     while added < n:
@@ -121,36 +127,79 @@ def build_graph(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             both = np.concatenate([graph[part], back], axis=1)
             graph[part] = prune(points, part, both)
         added += len(new)
-    return graph, starts
+    return graph
 
 
-def _search(k: int, longest: float):
+def _linked(k: int, longest: float):
     def run(shard: pa.Table) -> pa.Table:
-        ours = np.asarray(pc.fill_null(shard["query"], False).combine_chunks())
-        vectors, ids = matrix(shard["vector"]), shard["vec_id"].to_numpy()
-        held, held_ids = vectors[~ours], ids[~ours]
-        asked, asked_ids = vectors[ours], ids[ours]
+        """The shard's vectors with their place in its graph; the first copy of each has the place's neighbours."""
+        shard = shard.sort_by("vec_id")
+        vectors = matrix(shard["vector"])
+        _, first, place = np.unique(vectors.astype(np.float32), axis=0, return_index=True, return_inverse=True)
+        place = place.ravel()
+        graph = build_graph(_points(vectors[first], longest))
+        by = np.argsort(place, kind="stable")
+        copy = np.empty(len(place), np.int64)
+        copy[by] = np.arange(len(place)) - np.searchsorted(place[by], place[by])
+        # A query may be a copy itself, so one more than k can be needed.
+        kept = copy <= k
+        place, leads = place[kept], copy[kept] == 0
+        ends = np.concatenate([[0], np.cumsum(leads * DEGREE)]).astype(np.int32)
+        near = pa.ListArray.from_arrays(pa.array(ends), pa.array(graph[place[leads]].ravel(), pa.int32()))
+        shard = shard.filter(pa.array(kept))
+        return pa.table({"shard": shard["shard"], "vec_id": shard["vec_id"], "vector": shard["vector"], "place": pa.array(place, pa.int32()), "near": near})
+
+    return run
+
+
+def _points(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """The vectors with the component that brings them to one length."""
+    last = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
+    return np.column_stack([vectors, last]).astype(np.float32)
+
+
+def _search(k: int, longest: float):
+    def run(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by([("place", "ascending"), ("vec_id", "ascending")])  # queries have no place and come last
+        n = len(cell) - cell["place"].null_count
+        vectors, ids = matrix(cell["vector"]), cell["vec_id"].to_numpy()
+        held, held_ids, asked, asked_ids = vectors[:n], ids[:n], vectors[n:], ids[n:]
         out = []
         if len(held) and len(asked):
-            last = np.sqrt(np.maximum(longest**2 - (held**2).sum(axis=1), 0))
-            points = np.column_stack([held, last]).astype(np.float32)
-            graph, starts = build_graph(points)
+            first, copies = np.unique(cell["place"][:n].to_numpy(), return_index=True, return_counts=True)[1:]
+            points = _points(held[first], longest)
+            graph = cell["near"][:n].combine_chunks().flatten().to_numpy().reshape(-1, DEGREE)
+            beam, copy = min(len(points), max(SEARCH_BEAM, 2 * k)), np.arange(copies.max())
             for i in range(0, len(asked), QUERIES_AT_ONCE):
-                part = asked[i : i + QUERIES_AT_ONCE]
-                beam = min(len(held), max(SEARCH_BEAM, 2 * k))
-                near, _ = beam_search(points, graph, starts, np.column_stack([part, np.zeros(len(part))]).astype(np.float32), beam)
-                scores = np.einsum("ijk,ik->ij", held[near], part)
-                scores[(near < 0) | (held_ids[near] == asked_ids[i : i + QUERIES_AT_ONCE, None])] = -np.inf
-                best = np.lexsort((held_ids[near], -scores), axis=1)[:, :k]
-                found = np.take_along_axis(scores, best, axis=1)
-                r, c = np.nonzero(np.isfinite(found))
-                out.append((asked_ids[i + r], held_ids[np.take_along_axis(near, best, axis=1)[r, c]], found[r, c]))
+                part, own = asked[i : i + QUERIES_AT_ONCE], asked_ids[i : i + QUERIES_AT_ONCE]
+                near, _ = beam_search(points, graph, starts_of(len(points)), np.column_stack([part, np.zeros(len(part))]).astype(np.float32), beam)
+                scores = np.einsum("ijk,ik->ij", held[first[near]], part)
+                scores[near < 0] = -np.inf
+                best = np.lexsort((held_ids[first[near]], -scores), axis=1)[:, : k + 1]
+                near, scores = np.take_along_axis(near, best, axis=1), np.take_along_axis(scores, best, axis=1)
+                # Each vector found stands for all its copies.
+                rows = np.minimum(first[near][:, :, None] + copy, n - 1)
+                taken = (copy < copies[near][:, :, None]) & (held_ids[rows] != own[:, None, None])
+                rows, scores = rows.reshape(len(part), -1), np.where(taken, scores[:, :, None], -np.inf).reshape(len(part), -1)
+                best = np.lexsort((held_ids[rows], -scores), axis=1)[:, :k]
+                r, c = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+                found = rows[r, best[r, c]]
+                out.append((own[r], held_ids[found], np.einsum("ij,ij->i", held[found], part[r])))
         columns = [np.concatenate(c) for c in zip(*out, strict=True)] or [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
     return run
 
 
+def _cells(graphs: DataFrame, queries: DataFrame, shards: int) -> DataFrame:
+    """Rows of each shard: its graph, and the queries without a place in it."""
+    asked = queries.select(
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "vec_id", "vector", F.lit(None).cast("int").alias("place"),
+        F.lit(None).cast("array<int>").alias("near"),
+    )
+    return graphs.unionByName(asked)
+
+
 def nearest(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """About the k largest inner products of each query: query_id, rank from 1, vec_id, score.
 
@@ -161,9 +210,10 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     queries, candidates = (cut_lineage(side.where(squares > 0)) for side in (queries, candidates))
     rows, longest = candidates.agg(F.count("*"), F.sqrt(F.max(squares))).first()
     shards = max(1, -(-rows // SHARD_ROWS))
-    held = candidates.select(block("vec_id", rows, SHARD_ROWS).alias("shard"), "vec_id", "vector", F.lit(False).alias("query"))
-    asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "vec_id", "vector", F.lit(True).alias("query"))
-    found = held.unionByName(asked).groupBy("shard").applyInArrow(_search(k, longest or 0.0), "query_id long, vec_id long, score double")
+    held = candidates.select(block("vec_id", rows, SHARD_ROWS).alias("shard"), "vec_id", "vector")
+    graphs = cut_lineage(held.groupBy("shard").applyInArrow(_linked(k, longest or 0.0), "shard int, vec_id long, vector array<double>, place int, near array<int>"))
+    cells = _cells(graphs, queries, shards).groupBy("shard")
+    found = cells.applyInArrow(_search(k, longest or 0.0), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -35,12 +35,21 @@ def test_graph_search_recalls_nine_tenths(table):
     vectors, rows = table
     clean = graph_search.vectors_of(rows)
     found: dict[int, set] = {}
-    for r in graph_search.nearest(clean.where("vec_id % 50 = 0 and vec_id <> 100"), clean, 20).collect():
+    for r in graph_search.nearest(clean.where("vec_id % 50 = 0"), clean, 20).collect():
         found.setdefault(r["query_id"], set()).add(r["vec_id"])
     recall = [len(found[q] & set(best(vectors, q, 20))) / 20 for q in found]
     assert np.mean(recall) >= 0.9
 
 
+def test_graph_search_finds_copies_by_smallest_id(spark):
+    vectors = np.random.default_rng(6).normal(size=(900, 8))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[200:700] = vectors[200]
+    clean = graph_search.vectors_of(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    found = graph_search.nearest(clean.where("vec_id in (205, 600)"), clean, 20).orderBy("query_id", "rank").collect()
+    assert [r["vec_id"] for r in found] == [i for i in range(200, 221) if i != 205] + list(range(200, 220))
+
+
 def test_few_candidates_all_return(spark):
     few = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0, 1.0]), (2, [0.5, 0.5])], "vec_id long, embedding array<double>")
     whole, clean = exact_topk.whole_vectors(few, 64), graph_search.vectors_of(few)
