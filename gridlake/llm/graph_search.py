@@ -5,7 +5,8 @@ A greedy search of the graph built so far proposes neighbours for a vector; prun
 keeps a proposal only if no kept neighbour is closer to it, by the factor RELAX, than
 the vector itself, which leaves near and far edges that lead on.  Copies of one vector
 share a place in the graph, since pruning would cut them off from each other.  Every
-query then runs a beam search in each shard, and the shards' findings are merged.
+query then runs a beam search in each shard, in cells of one shard and one block of
+queries, and the shards' findings are merged.
 
 A last component that brings all vectors to one length turns the largest inner
 product into the smallest distance, so the graph needs one measure only.  Scores are
@@ -33,6 +34,7 @@ BUILD_BEAM = 48
 SEARCH_BEAM = 96
 RELAX = 1.2  # squared distances
 INSERTED = 512  # vectors added to the graph at once
+QUERY_BLOCK = 8192  # queries that search a shard in one task
 QUERIES_AT_ONCE = 1024
 SEED = 7
 
@@ -191,13 +193,14 @@ def _search(k: int, longest: float):
     return run
 
 
-def _cells(graphs: DataFrame, queries: DataFrame, shards: int) -> DataFrame:
-    """Rows of each shard: its graph, and the queries without a place in it."""
+def _cells(graphs: DataFrame, queries: DataFrame, shards: int, blocks: int) -> DataFrame:
+    """Rows of each cell: the graph of one shard, and one block of queries without a place in it."""
+    held = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     asked = queries.select(
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "vec_id", "vector", F.lit(None).cast("int").alias("place"),
-        F.lit(None).cast("array<int>").alias("near"),
+        F.lit(None).cast("array<int>").alias("near"), block("vec_id", blocks, 1).alias("block"),
     )
-    return graphs.unionByName(asked)
+    return held.unionByName(asked)
 
 
 def nearest(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -209,10 +212,11 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     queries, candidates = (cut_lineage(side.where(squares > 0)) for side in (queries, candidates))
     rows, longest = candidates.agg(F.count("*"), F.sqrt(F.max(squares))).first()
-    shards = max(1, -(-rows // SHARD_ROWS))
+    shards, blocks = max(1, -(-rows // SHARD_ROWS)), max(1, -(-queries.count() // QUERY_BLOCK))
     held = candidates.select(block("vec_id", rows, SHARD_ROWS).alias("shard"), "vec_id", "vector")
+    # Graphs are built once and kept in the shared folder, however many blocks of queries search them.
     graphs = cut_lineage(held.groupBy("shard").applyInArrow(_linked(k, longest or 0.0), "shard int, vec_id long, vector array<double>, place int, near array<int>"))
-    cells = _cells(graphs, queries, shards).groupBy("shard")
+    cells = _cells(graphs, queries, shards, blocks).groupBy("shard", "block")
     found = cells.applyInArrow(_search(k, longest or 0.0), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

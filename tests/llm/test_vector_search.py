@@ -50,6 +50,19 @@ def test_graph_search_finds_copies_by_smallest_id(spark):
     assert [r["vec_id"] for r in found] == [i for i in range(200, 221) if i != 205] + list(range(200, 220))
 
 
+def test_graph_search_tasks_hold_one_block_of_queries(table, monkeypatch):
+    vectors, rows = table
+    clean = graph_search.vectors_of(rows)
+    whole = graph_search.nearest(clean, clean, 5).count()
+    monkeypatch.setattr(graph_search, "SHARD_ROWS", 200)
+    monkeypatch.setattr(graph_search, "QUERY_BLOCK", 50)
+    cells = []
+    monkeypatch.setattr(graph_search, "_cells", lambda *a, f=graph_search._cells: cells.append(f(*a)) or cells[0])
+    assert graph_search.nearest(clean, clean, 5).count() == whole == 3000
+    asked = [r["count"] for r in cells[0].where("place is null").groupBy("shard", "block").count().collect()]
+    assert len(asked) == 36 and max(asked) < 100
+
+
 def test_few_candidates_all_return(spark):
     few = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0, 1.0]), (2, [0.5, 0.5])], "vec_id long, embedding array<double>")
     whole, clean = exact_topk.whole_vectors(few, 64), graph_search.vectors_of(few)
