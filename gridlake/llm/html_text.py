@@ -4,10 +4,11 @@ Markup is stripped so that every block element becomes a line.  Elements beside
 article (menus, forms, footers, comments and the like) are left out, unless they hold
 the page's largest article or most of its text outside links: then they wrap it.
 
-Lines form runs, which end where an element was left out.  Text surges in a run if a few
-lines in a row reach a threshold together.  The main text is the longest run with a
-surge, short first and last lines included; without any surge it is the longest run.  On
-a page that marks its articles, each article is one run.
+Lines form runs.  A run ends where an element was left out and the text does not go on
+in the container it was in.  Text surges in a run if a few lines in a row reach a
+threshold together.  The main text is all runs with a surge, short first and last lines
+included, in page order; without any surge it is the longest run.  On a page that marks
+its articles, each article is one run, and the largest one is the main text.
 
 Defined results: a null or empty page, or one without text, has an empty text; rows
 with equal ids are separate; elements without an end tag end where HTML ends them: a
@@ -164,7 +165,7 @@ def runs_of(page: str) -> tuple[list[list[str]], bool]:
             gap = True
         elif element.article or not marked:
             place = element.article if marked else element.container
-            if last is None or (place is not last if marked else gap):
+            if last is None or place is not last and (marked or gap):
                 runs.append([])
             runs[-1].append(line)
             last, gap = place, False
@@ -173,14 +174,16 @@ def runs_of(page: str) -> tuple[list[list[str]], bool]:
 
 def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str:
     """The lines of the main text, joined by line feeds."""
-    runs, _ = runs_of(page or "")
+    runs, marked = runs_of(page or "")
 
     def surges(run: list[str]) -> bool:
         total = [0, *accumulate(map(len, run))]
         return any(total[min(i + window, len(run))] - total[i] >= surge for i in range(len(run)))
 
     found = [run for run in runs if surges(run)]
-    return "\n".join(max(found or runs, key=lambda run: sum(map(len, run)), default=[]))
+    if marked or not found:
+        found = [max(found or runs, key=lambda run: sum(map(len, run)), default=[])]
+    return "\n".join(line for run in found for line in run)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
