@@ -5,8 +5,8 @@ identifiers, long hexadecimal keys.  Others, a bare 40-character key or a servic
 address, mean nothing alone and are reported only as parts of one credential: a bare
 key needs an access identifier within SCOPE characters, an address needs both an
 identifier and a secret there.  The parts are linked by an interval join: each part is
-placed in a stretch of its text, and a candidate meets only the parts of its own and
-the neighbouring stretches.
+placed in every stretch of its text that it covers, and a candidate meets the parts of
+all stretches within its reach.
 
 Everything is built from column functions.  Only texts that hold a weak candidate
 and an access identifier take part in the join, once for each distinct text.
@@ -85,9 +85,14 @@ def _with_spans(docs: DataFrame, text: str, kind: str, pattern: str) -> DataFram
 
 def _linked(parts: DataFrame, scope: int) -> DataFrame:
     """Of each text (key), the weak spans that have their complementary parts within ``scope``."""
-    stretch = F.floor(F.col("span.start") / scope)
-    weak = parts.where(F.col("span.kind") >= len(STRONG)).select("key", "span", F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch"))
-    others = parts.select("key", F.col("span").alias("other"), stretch.alias("stretch"))
+
+    def stretches(reach: int) -> Column:
+        ends = F.floor((F.col("span.start") - reach) / scope), F.floor((F.col("span.end") + reach) / scope)
+        return F.explode(F.sequence(*ends)).alias("stretch")
+
+    # Pairs that meet in several stretches are merged by the grouping.
+    weak = parts.where(F.col("span.kind") >= len(STRONG)).select("key", "span", stretches(scope))
+    others = parts.select("key", F.col("span").alias("other"), stretches(0))
     near = (F.col("other.start") < F.col("span.end") + scope) & (F.col("other.end") > F.col("span.start") - scope)
     access, endpoint = KINDS.index("access"), KINDS.index("endpoint")
     secret = F.col("other.kind").isin(KINDS.index("assign"), KINDS.index("hex"), KINDS.index("bare_key"))
