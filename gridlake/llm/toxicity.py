@@ -3,7 +3,8 @@
 The kernel compares words by the subsequences of ORDER characters they share, with
 gaps of up to GAP characters that lower the weight.  An insult with characters
 inserted, left out or swapped keeps most of its subsequences, so it stays close to
-its plain form.
+its plain form.  Words too short for a subsequence are filled up with end marks, and
+letters spaced out one by one count as the word they spell.
 
 Words are the sentences the machine learns from: each carries the labels of the
 training texts that hold it.  LANDMARKS words stand for all others (Nystrom's method):
@@ -39,6 +40,7 @@ DECAY = 0.6  # weight of each skipped character
 CODES = 40  # classes of characters: a to z apart, others by remainder
 PIECE = 24  # characters of a word compared at once; longer words are compared in pieces
 OVERLAP = 8
+SPELLED = 3  # single letters in a row that spell a word
 LANDMARKS = 320
 LEAST_TEXTS = 3  # training texts that hold a word from which the machine learns
 TOP_WORDS = 6
@@ -48,8 +50,8 @@ KNOWN_WORDS = 2_000_000
 
 def coded(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Character classes of each piece of each word (0 behind its end), and the piece's word."""
-    joined = np.frombuffer("".join(f"^{w}" for w in words.to_pylist()).encode("utf-32-le"), np.uint32)
-    lengths = pc.utf8_length(words).to_numpy().astype(np.int64) + 1
+    joined = np.frombuffer("".join(f"^{w}".ljust(ORDER, "$") for w in words.to_pylist()).encode("utf-32-le"), np.uint32)
+    lengths = np.maximum(ORDER, pc.utf8_length(words).to_numpy().astype(np.int64) + 1)
     starts = np.cumsum(lengths) - lengths
     pieces = np.maximum(1, -(-(lengths - OVERLAP) // (PIECE - OVERLAP)))
     word = np.repeat(np.arange(len(lengths)), pieces)
@@ -130,6 +132,25 @@ def fit_curve(rows: np.ndarray, labels: np.ndarray, penalty: float = 1e-2, steps
     return w
 
 
+def join_letters(indices: np.ndarray, words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Let the words of each run of single letters within a text be the word that they spell."""
+    letter = pc.and_(pc.equal(pc.utf8_length(words), 1), pc.utf8_is_alpha(words)).to_numpy(zero_copy_only=False)
+    at = np.flatnonzero(letter[indices]) if len(indices) else np.zeros(0, np.int64)
+    text = np.searchsorted(bounds, at, side="right")
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (np.diff(text) > 0)])) if len(at) else at
+    size = np.diff(np.append(first, len(at)))
+    runs = [(at[f], at[f] + n) for f, n in zip(first[size >= SPELLED], size[size >= SPELLED], strict=True)]
+    if not runs:
+        return indices, words
+    spelled = ["".join(words.take(pa.array(indices[a:b])).to_pylist()) for a, b in runs]
+    merged = pa.concat_arrays([words, pa.array(spelled, words.type)]).dictionary_encode()
+    number = merged.indices.to_numpy()
+    indices = number[indices]
+    for (a, b), new in zip(runs, number[len(words) :], strict=True):
+        indices[a:b] = new
+    return indices, merged.dictionary
+
+
 def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts' words in small letters without punctuation around them, and the texts' bounds."""
     lowered = pc.utf8_lower(pc.fill_null(texts, ""))
@@ -139,7 +160,8 @@ def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     merged = bare.dictionary_encode()
     bounds = split.offsets.to_numpy().astype(np.int64)
     indices = merged.indices.to_numpy()[words.indices.to_numpy()] if len(words) else np.zeros(0, np.int32)
-    return pa.DictionaryArray.from_arrays(pa.array(indices), merged.dictionary), bounds - bounds[0]
+    indices, names = join_letters(indices, merged.dictionary, bounds - bounds[0])
+    return pa.DictionaryArray.from_arrays(pa.array(indices), names), bounds - bounds[0]
 
 
 def top_scores(words: np.ndarray, bounds: np.ndarray, score: np.ndarray) -> np.ndarray:
