@@ -154,14 +154,34 @@ def span_list(spans: Column) -> Column:
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE) -> DataFrame:
-    """Replace every credential in the texts, and every linked part, by MASK."""
+    """Replace every credential in the texts, and every linked part and its copies, by MASK."""
     columns = docs.columns
     found = find_secrets(docs, text_col, scope)
     text = F.col(text_col)
     masked = F.regexp_replace(text, f"({ASSIGN_NAME}){ASSIGN_VALUE}{{{LEAST_VALUE},}}", f"$1{MASK}")
     for kind in ("access", "hex"):
         masked = F.regexp_replace(masked, STRONG[kind], MASK)
-    parts = F.array_distinct(F.transform("linked_spans", lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])))
-    linked = F.aggregate(parts, masked, lambda done, part: F.replace(done, part, F.lit(MASK)))
+
+    def part(s: Column) -> Column:
+        return F.substring(text, s["start"] + 1, s["end"] - s["start"])
+
+    def hidden(s: Column) -> Column:
+        # The name that a value is assigned to stays.
+        value = s["end"] - F.length(F.regexp_extract(part(s), STRONG["assign"], 1))
+        return F.struct(F.when(s["kind"] == KINDS.index("assign"), value).otherwise(s["start"]).alias("start"), s["end"].alias("end"))
+
+    # Linked parts can hold or overlap other credentials, so all are masked by their places at once.
+    placed = F.aggregate(
+        F.array_sort(F.transform(F.concat("base_spans", "linked_spans"), hidden)),
+        F.struct(F.lit("").alias("done"), F.lit(0).alias("upto")),
+        lambda a, s: F.struct(
+            F.when(s["start"] < a["upto"], a["done"])
+            .otherwise(F.concat(a["done"], F.substring(text, a["upto"] + 1, s["start"] - a["upto"]), F.lit(MASK))).alias("done"),
+            F.greatest(a["upto"], s["end"]).alias("upto"),
+        ),
+        lambda a: F.concat(a["done"], F.substring(text, a["upto"] + 1, F.length(text))),
+    )
+    parts = F.array_distinct(F.transform("linked_spans", part))
+    linked = F.aggregate(parts, placed, lambda done, part: F.replace(done, part, F.lit(MASK)))
     new = F.when(F.size("linked_spans") > 0, linked).when(F.size("base_spans") > 0, masked).otherwise(text)
     return found.withColumn(text_col, new).select(*columns)
