@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import exact_topk, graph_search, html_text, mixing, packing, repeated_text, secrets, sharding, simhash, toxicity
+from gridlake.llm import (
+    exact_copies, exact_topk, filter_audit, graph_search, html_text, mixing, packing, phrases, repeated_text, secrets, sharding, simhash, toxicity,
+)
 
 SHARDS = 24
 # Target mix: sources that are web crawls weigh a third of curated ones together.
@@ -28,6 +30,10 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SIMHASH_WORDS = 4
 SIMHASH_BITS = 4
+PHRASE_WORDS = 3
+PHRASE_COUNT = 10
+PHRASE_COVERED = 50  # percent of a phrase's count
+PHRASES = 2000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -127,3 +133,18 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without passages that earlier ones hold."""
     found = repeated_text.remove_repeats(table(spark, folder, "documents"), ["doc_id"])
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes from each language, for every order of the filters."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"), F.col("lang"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(table(spark, folder, "documents"), PHRASE_WORDS, PHRASE_COUNT, PHRASE_COVERED, PHRASES)
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays for each one, of those that differ in white space alone."""
+    return exact_copies.mark_copies(table(spark, folder, "documents"))
