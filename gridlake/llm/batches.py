@@ -11,13 +11,13 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 8 << 20
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """The rows in order, in slices of at most CHUNK_BYTES of text or of one row."""
+def text_chunks(batches: Iterator[pa.RecordBatch], column: int, most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in slices of at most ``most`` bytes of text or of one row."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < len(ends):
             before = ends[at - 1] if at else 0
-            upto = max(at + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, side="right")))
+            upto = max(at + 1, int(np.searchsorted(ends, before + most, side="right")))
             yield batch.slice(at, upto - at)
             at = upto

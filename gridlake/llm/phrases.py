@@ -35,7 +35,8 @@ CUTS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
 NO_LANGUAGE = "und"
 SCALE = 1_000_000
-MOST_ARCS = 4_000_000  # an input task hands its automaton over beyond this size
+MOST_ARCS = 2_000_000  # an input task hands its automaton over beyond this size
+CHUNK_BYTES = 2 << 20  # text counted at once
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 SMALL = np.arange(256, dtype=np.uint8)
@@ -57,6 +58,7 @@ class Arcs:
 def merge_arcs(source: np.ndarray, symbol: np.ndarray, weight: np.ndarray, symbols: int) -> tuple[Arcs, np.ndarray]:
     """Equal arcs as one with their weights added, and the place of each given arc among them."""
     keys = source * np.int64(symbols) + symbol
+    del source, symbol
     order = np.argsort(keys)
     keys = keys[order]
     new = np.ones(len(keys), bool)
@@ -65,7 +67,23 @@ def merge_arcs(source: np.ndarray, symbol: np.ndarray, weight: np.ndarray, symbo
     place = np.empty(len(keys), np.int64)
     place[order] = np.cumsum(new) - 1
     weights = np.add.reduceat(weight[order], first) if len(first) else np.zeros(0, np.int64)
-    return Arcs(keys[first] // symbols, keys[first] % symbols, weights), place
+    keys = keys[first]
+    return compact(keys // symbols, keys % symbols, weights), place
+
+
+def count_arcs(source: np.ndarray, symbol: np.ndarray, symbols: int) -> Arcs:
+    """Equal arcs as one, with their number as weight; enough for the last depth."""
+    keys = source * np.int64(symbols) + symbol
+    keys.sort()
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    weights = np.diff(first, append=len(keys))
+    keys = keys[first]
+    return compact(keys // symbols, keys % symbols, weights)
+
+
+def compact(source: np.ndarray, symbol: np.ndarray, weight: np.ndarray) -> Arcs:
+    """Arcs in half the memory; no automaton of one task has 2^31 states."""
+    return Arcs(source.astype(np.int32), symbol.astype(np.int32), weight)
 
 
 @dataclass
@@ -82,8 +100,8 @@ class PhraseCounts:
         """The automaton as compressed columns."""
         columns = {"symbols": pa.array([self.symbols.to_pylist()], pa.list_(pa.string()))}
         for i, arcs in enumerate(self.depths):
-            steps = np.diff(arcs.source, prepend=0)  # small numbers, which compress well
-            for name, values in (("source", steps), ("symbol", arcs.symbol.astype(np.int32)), ("weight", arcs.weight)):
+            steps = np.diff(arcs.source, prepend=np.int32(0))  # small numbers, which compress well
+            for name, values in (("source", steps), ("symbol", arcs.symbol), ("weight", arcs.weight)):
                 columns[f"{name}{i}"] = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
         batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
@@ -94,13 +112,13 @@ class PhraseCounts:
     def load(cls, data: bytes) -> PhraseCounts:
         batch = pa.ipc.open_stream(data).read_next_batch()
         symbols, *flat = (column.flatten() for column in batch.columns)
-        values = [column.to_numpy().astype(np.int64) for column in flat]
-        return cls(symbols, [Arcs(np.cumsum(values[i]), values[i + 1], values[i + 2]) for i in range(0, len(values), 3)])
+        values = [column.to_numpy() for column in flat]
+        return cls(symbols, [Arcs(np.cumsum(values[i], dtype=np.int32), values[i + 1], values[i + 2]) for i in range(0, len(values), 3)])
 
     def follow(self, depth: int, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         """The states reached from states of a depth by the symbols; -1 where no arc leads on."""
         arcs, n = self.depths[depth], np.int64(len(self.symbols) + 1)
-        keys, wanted = arcs.source * n + arcs.symbol, state * n + symbol
+        keys, wanted = arcs.source.astype(np.int64) * n + arcs.symbol, state * n + symbol
         at = np.searchsorted(keys, wanted)
         found = (state >= 0) & (symbol >= 0) & (at < len(keys))
         found[found] = keys[at[found]] == wanted[found]
@@ -123,7 +141,7 @@ def unite(parts: list[PhraseCounts]) -> PhraseCounts:
     for depth in range(len(parts[0].depths)):
         arcs = [p.depths[depth] for p in parts]
         joined, place = merge_arcs(
-            np.concatenate([s[a.source] for s, a in zip(states, arcs, strict=True)]),
+            np.concatenate([s[a.source] for s, a in zip(states, arcs, strict=True)], dtype=np.int64),
             np.concatenate([c[a.symbol] for c, a in zip(codes, arcs, strict=True)]),
             np.concatenate([a.weight for a in arcs]), len(merged.dictionary),
         )
@@ -180,6 +198,9 @@ def count_chunk(texts: pa.Array, languages: pa.Array, longest: int, ranges: int)
     depths.append(arcs)
     start, state = paired, state[len(word) :]
     for length in range(2, longest + 1):
+        if length == longest:
+            depths.append(count_arcs(state, word[start + length - 1], n))
+            break
         arcs, state = merge_arcs(state, word[start + length - 1], np.ones(len(start), np.int64), n)
         depths.append(arcs)
         reaches = (start + length < len(word)) & (piece[np.minimum(start + length, len(word) - 1)] == piece[start])
@@ -201,7 +222,7 @@ def cut_ranges(counts: PhraseCounts) -> Iterator[tuple[int, PhraseCounts]]:
         used, codes = np.unique(np.concatenate([p[1] for p in parts]), return_inverse=True)
         at, below = 0, []
         for source, symbol, weight in parts:
-            below.append(Arcs(source, codes[at : at + len(symbol)], weight))
+            below.append(compact(source, codes[at : at + len(symbol)], weight))
             at += len(symbol)
         # Codes keep the order of the symbols, so arcs stay sorted.
         yield int(name), PhraseCounts(counts.symbols.take(pa.array(used)), below)
@@ -216,7 +237,7 @@ def _counting(longest: int, ranges: int) -> Callable:
             held.clear()
             return pa.RecordBatch.from_arrays([pa.array([r for r, _ in cut], pa.int32()), pa.array([d for _, d in cut], pa.binary())], ["range", "counts"])
 
-        for chunk in text_chunks(batches, column=1):
+        for chunk in text_chunks(batches, 1, CHUNK_BYTES):
             held.append(count_chunk(chunk.column(1), chunk.column(0), longest, ranges))
             if sum(c.size() for c in held) > MOST_ARCS:
                 yield hand_over()
