@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 1_500_000
+KNOWN_BYTES = 64 << 20  # memory of the words that stay known
+WORD_BYTES = 160  # of a known word besides its letters and ids
 WORD_END = "</w>"
 JOINED = 64  # words encoded in one call
 TAIL = ".,;:!?|%#$&*()-"  # punctuation that never joins the letters before it
@@ -20,7 +21,7 @@ class WordTokenizer:
     """Ids of texts for tokenizers that lower-case, drop white space and mark word ends.
 
     The ids of a text are then those of its words in order, so a text is encoded by
-    looking its words up.  Words already seen stay known, up to CACHED_WORDS.
+    looking its words up.  Words already seen stay known, up to KNOWN_BYTES.
     """
 
     def __init__(self, definition: str):
@@ -35,10 +36,12 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
+        self._bytes = 0
         self._ids = np.zeros(0, np.uint32)
         self._starts, self._lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _add(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self._bytes += sum(map(len, words)) + len(words) * WORD_BYTES + ids.nbytes
         self._known.update(zip(words, range(len(self._known), len(self._known) + len(words)), strict=True))
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
         self._lengths = np.concatenate([self._lengths, lengths])
@@ -64,6 +67,12 @@ class WordTokenizer:
         after = np.cumsum(each)
         return self._ids[np.repeat(self._starts[order] - after + each, each) + np.arange(each.sum())], after
 
+    def _keep(self, words: list[str]) -> None:
+        """Forget all known words but these, which are in use."""
+        ids, after = self._gather(np.fromiter(map(self._known.__getitem__, words), np.int64, len(words)))
+        self._forget()
+        self._add(words, ids, np.diff(after, prepend=0))
+
     def _learn(self, words: list[str]) -> None:
         known = self._known
         parts = {w: stem for w in words if w not in known and (stem := w.rstrip(TAIL)).lower().isalpha()}
@@ -86,9 +95,9 @@ class WordTokenizer:
         words = split.flatten().dictionary_encode()
         bounds = split.offsets.to_numpy().astype(np.int64)
         bounds -= bounds[0]
-        if len(self._known) > CACHED_WORDS:
-            self._forget()
         distinct = words.dictionary.to_pylist()
+        if self._bytes > KNOWN_BYTES:
+            self._keep([w for w in distinct if w in self._known])
         self._learn(distinct)
         places = np.fromiter(map(self._known.__getitem__, distinct), np.int64, len(distinct))
         ids, after = self._gather(places[words.indices.to_numpy()])

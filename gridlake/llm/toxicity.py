@@ -45,7 +45,7 @@ LANDMARKS = 320
 LEAST_TEXTS = 3  # training texts that hold a word from which the machine learns
 TOP_WORDS = 6
 LONGEST = 100_000
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 400_000  # words whose scores stay known
 
 
 def coded(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -213,7 +213,9 @@ def score_texts(texts: pa.Array, model: tuple[np.ndarray, np.ndarray], known: di
     words, bounds = words_of(texts)
     names = words.dictionary.to_pylist()
     if len(known) > KNOWN_WORDS:
+        kept = {w: known[w] for w in names if w in known}
         known.clear()
+        known.update(kept)
     new = [w for w in names if w not in known]
     if new:
         known.update(zip(new, (kernel(pa.array(new), weights[:-1, None])[:, 0] + weights[-1]).tolist(), strict=True))
@@ -230,13 +232,12 @@ def training_texts(docs: DataFrame, labels: DataFrame, most_rows: int, id_col: s
     return found["text"].combine_chunks(), found["toxic"].to_numpy()
 
 
-def _scoring(model: tuple[np.ndarray, np.ndarray] | None) -> Callable:
+def _scoring(model: tuple[np.ndarray, np.ndarray] | None, text_at: int, kept: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
-        for chunk in text_chunks(batches, column=-1):
-            texts = chunk.column(chunk.num_columns - 1)
-            score = score_texts(texts, model, known) if model else np.zeros(chunk.num_rows)
-            yield pa.RecordBatch.from_arrays([*chunk.columns[:-1], pa.array(score)], [*chunk.schema.names[:-1], "toxicity"])
+        for chunk in text_chunks(batches, text_at):
+            score = score_texts(chunk.column(text_at), model, known) if model else np.zeros(chunk.num_rows)
+            yield pa.RecordBatch.from_arrays([*chunk.columns[:kept], pa.array(score)], [*chunk.schema.names[:kept], "toxicity"])
 
     return run
 
@@ -250,4 +251,5 @@ def add_toxicity(
     """
     texts, toxic = training_texts(docs, labels, most_rows, id_col, text_col)
     schema = docs.select(*keep).schema.add("toxicity", "double")
-    return docs.select(*keep, F.col(text_col).alias("_text")).mapInArrow(_scoring(train(texts, toxic)), schema)
+    sent = keep if text_col in keep else [*keep, text_col]  # each text once
+    return docs.select(*sent).mapInArrow(_scoring(train(texts, toxic), sent.index(text_col), len(keep)), schema)
