@@ -6,6 +6,7 @@ its yyyyMMdd text):
 
 * bronze and quarantine keep one partition per run and a run replaces only
   its own partition, so a rerun with the same date changes nothing else;
+* every stage publishes what it wrote at once, so a failed one changes nothing;
 * silver and gold are recomputed in full from the run's bronze, which holds
   the whole topic, and replaced whole; facts are partitioned by event date.
 
@@ -30,9 +31,10 @@ from pyspark.sql import types as T
 from gridlake import entities as E
 from gridlake.functions.timeutil import day_start, load_date_text, utc_day
 from gridlake.operators import changes, history, metrics, quality, silver
-from gridlake.session import cut_lineage, scratch_folder
+from gridlake.session import scratch_folder
 from gridlake.sources import lake as L
 from gridlake.sources.topics import read_topic
+from gridlake.sources.versions import Version
 
 DEFAULT_RUN_DATE = "2025-03-31"
 FACT_GOLD = ("fact_hourly_energy", "fact_hourly_environment", "fact_daily_utilization", "fact_daily_faults")
@@ -105,29 +107,41 @@ def _with_load_date(schema: T.StructType) -> T.StructType:
 
 # ---------------------------------------------------------------- readers
 
+def gold_entity(table: str) -> str:
+    """The entity whose tables a gold table changes with."""
+    return "events" if table == "fact_daily_faults" else "iot_telemetry" if table in GOLD_SCHEMAS else table.removeprefix("dim_")
+
+
+def bronze_of(version: Version, load_date: str | None = None) -> DataFrame:
+    schema = _with_load_date(bronze_schema(E.entity(version.group)))
+    return version.read(f"bronze/{version.group}", schema, "load_date", load_date and [load_date])
+
+
+def silver_of(version: Version, dates: list[str] | None = None) -> DataFrame:
+    ent = E.entity(version.group)
+    schema = silver_schema(ent, with_time=True)
+    if ent.model == E.FACT:
+        return version.read(f"silver/{ent.name}", _with_load_date(schema), "load_date", dates)
+    return version.read(f"silver/{ent.name}", schema)
+
+
 def read_bronze(spark: SparkSession, lake: L.Lake, name: str, load_date: str | None = None) -> DataFrame:
-    df = L.read_table(spark, lake.bronze(name), _with_load_date(bronze_schema(E.entity(name))))
-    return df if load_date is None else df.where(F.col("load_date") == load_date)
+    return bronze_of(Version(spark, lake, name), load_date)
 
 
 def read_quarantine(spark: SparkSession, lake: L.Lake, name: str, load_date: str | None = None) -> DataFrame:
-    df = L.read_table(spark, lake.quarantine(name), _with_load_date(QUARANTINE_SCHEMA))
-    return df if load_date is None else df.where(F.col("load_date") == load_date)
+    return Version(spark, lake, name).read(f"quarantine/{name}", _with_load_date(QUARANTINE_SCHEMA), "load_date", load_date and [load_date])
 
 
 def read_silver(spark: SparkSession, lake: L.Lake, name: str) -> DataFrame:
-    ent = E.entity(name)
-    schema = silver_schema(ent, with_time=True)
-    if ent.model == E.FACT:
-        return L.read_table(spark, lake.silver(name), _with_load_date(schema))
-    return L.read_table(spark, lake.silver(name), schema)
+    return silver_of(Version(spark, lake, name))
 
 
 def read_gold(spark: SparkSession, lake: L.Lake, table: str) -> DataFrame:
+    version = Version(spark, lake, gold_entity(table))
     if table in GOLD_SCHEMAS:
-        return L.read_table(spark, lake.gold(table), _with_load_date(GOLD_SCHEMAS[table]))
-    name = table.removeprefix("dim_")
-    return L.read_table(spark, lake.gold(table), silver_schema(E.entity(name)))
+        return version.read(f"gold/{table}", _with_load_date(GOLD_SCHEMAS[table]), "load_date")
+    return version.read(f"gold/{table}", silver_schema(E.entity(version.group)))
 
 
 # ---------------------------------------------------------------- stages
@@ -149,8 +163,15 @@ def in_parallel(tasks: list) -> None:
 def extract_to_bronze(spark: SparkSession, topics_dir: str, lake: L.Lake, name: str, run_date=DEFAULT_RUN_DATE) -> None:
     """Read a topic in full, decode it and replace the run's bronze partition."""
     ent = E.entity(name)
-    decoded = changes.decode(read_topic(spark, topics_dir, ent), ent)
-    L.overwrite_partition(decoded, lake.bronze(name), "load_date", run_label(run_date))
+    label, version = run_label(run_date), Version(spark, lake, name)
+    decoded = changes.decode(read_topic(spark, topics_dir, ent), ent).withColumn("load_date", F.lit(label))
+    version.write(decoded, f"bronze/{name}", "load_date", only=[label])
+    version.publish()
+
+
+def places_table(ent: E.Entity) -> str:
+    """The table that says on which event date each id lies; it is rebuilt after silver is rewritten."""
+    return f"places/{ent.name}"
 
 
 def silver_with_event_date(table: DataFrame, ent: E.Entity) -> DataFrame:
@@ -160,28 +181,39 @@ def silver_with_event_date(table: DataFrame, ent: E.Entity) -> DataFrame:
 def gate_to_silver(spark: SparkSession, lake: L.Lake, name: str, run_date=DEFAULT_RUN_DATE) -> None:
     """Gate the run's bronze: clean versions to silver, rejects to the run's quarantine."""
     ent = E.entity(name)
-    label = run_label(run_date)
-    bronze = read_bronze(spark, lake, name, label).drop("load_date")
-    gated = quality.gate(bronze, ent).persist(StorageLevel.MEMORY_AND_DISK)
+    label, version = run_label(run_date), Version(spark, lake, name)
+    gated = quality.gate(bronze_of(version, label).drop("load_date"), ent).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        table = silver.silver_table(gated, ent, with_time=True)
         if ent.model == E.FACT:
-            table = silver_with_event_date(silver.silver_table(gated, ent, with_time=True), ent)
-            write_silver = partial(L.overwrite_table, table, lake.silver(name), partition_by="load_date")
+            write_silver = partial(version.write, silver_with_event_date(table, ent), f"silver/{name}", "load_date")
         else:
-            write_silver = partial(L.overwrite_table, silver.silver_table(gated, ent, with_time=True), lake.silver(name))
-        rejects = gated.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
-        in_parallel([write_silver, partial(L.overwrite_partition, rejects, lake.quarantine(name), "load_date", label)])
+            write_silver = partial(version.write, table, f"silver/{name}")
+        in_parallel([write_silver, partial(version.write, rejects(gated, label), f"quarantine/{name}", "load_date", only=[label])])
+        version.forget(places_table(ent))
+        version.publish()
     finally:
         gated.unpersist()
 
 
+def rejects(gated: DataFrame, label: str) -> DataFrame:
+    """Rejected messages as quarantine rows of a run."""
+    return gated.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames(), F.lit(label).alias("load_date"))
+
+
+def write_dimension(version: Version) -> None:
+    """Copy a silver dimension to gold unchanged."""
+    ent = E.entity(version.group)
+    version.write(silver_of(version).select(*silver.silver_columns(ent)), f"gold/dim_{ent.name}")
+
+
 def publish_dimension(spark: SparkSession, lake: L.Lake, name: str) -> None:
-    """Copy a silver dimension to gold unchanged; only the four dimensions are accepted."""
-    ent = E.entity(name)
-    if ent.model != E.DIMENSION:
+    """Publish a dimension's gold table; only the four dimensions are accepted."""
+    if E.entity(name).model != E.DIMENSION:
         raise ValueError(f"{name} is not a dimension; gold dimensions are {E.DIMENSIONS}")
-    published = read_silver(spark, lake, name).select(*silver.silver_columns(ent))
-    L.overwrite_table(published, lake.gold(f"dim_{name}"))
+    version = Version(spark, lake, name)
+    write_dimension(version)
+    version.publish()
 
 
 def telemetry_gold(readings: DataFrame) -> dict[str, DataFrame]:
@@ -197,22 +229,25 @@ def fault_gold(events: DataFrame) -> DataFrame:
     return metrics.daily_faults(events).withColumn("load_date", load_date_text("day"))
 
 
-def compute_telemetry_gold(spark: SparkSession, lake: L.Lake) -> None:
-    """Write the three telemetry gold tables from one read of the silver readings."""
+def write_fact_gold(version: Version, dates: list[str] | None = None) -> None:
+    """Compute a fact's gold tables from its silver table, for all dates or those given."""
+    if version.group == "events":
+        version.write(fault_gold(silver_of(version, dates)), "gold/fact_daily_faults", "load_date", only=dates)
+        return
     needed = ["site_id", "building_id", "asset_id", "timestamp", "temperature", "humidity",
               "pressure", "vibration", "power_consumption", "operating_mode"]
-    readings = read_silver(spark, lake, "iot_telemetry").select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
+    readings = silver_of(version, dates).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        in_parallel([
-            partial(L.overwrite_table, df, lake.gold(table), partition_by="load_date")
-            for table, df in telemetry_gold(readings).items()
-        ])
+        in_parallel([partial(version.write, df, f"gold/{table}", "load_date", only=dates) for table, df in telemetry_gold(readings).items()])
     finally:
         readings.unpersist()
 
 
-def compute_fault_gold(spark: SparkSession, lake: L.Lake) -> None:
-    L.overwrite_table(fault_gold(read_silver(spark, lake, "events")), lake.gold("fact_daily_faults"), partition_by="load_date")
+def compute_fact_gold(spark: SparkSession, lake: L.Lake, name: str) -> None:
+    """Publish the gold tables of readings or events."""
+    version = Version(spark, lake, name)
+    write_fact_gold(version)
+    version.publish()
 
 
 def run_pipeline(spark: SparkSession, topics_dir: str, lake: L.Lake, run_date=DEFAULT_RUN_DATE,
@@ -225,10 +260,7 @@ def run_pipeline(spark: SparkSession, topics_dir: str, lake: L.Lake, run_date=DE
     in_parallel([partial(extract_to_bronze, spark, topics_dir, lake, n, run_date) for n in entities])
     in_parallel([partial(gate_to_silver, spark, lake, n, run_date) for n in entities])
     gold = [partial(publish_dimension, spark, lake, n) for n in entities if E.entity(n).model == E.DIMENSION]
-    if "iot_telemetry" in entities:
-        gold.append(partial(compute_telemetry_gold, spark, lake))
-    if "events" in entities:
-        gold.append(partial(compute_fault_gold, spark, lake))
+    gold += [partial(compute_fact_gold, spark, lake, n) for n in entities if E.entity(n).model == E.FACT]
     in_parallel(gold)
 
 
@@ -306,7 +338,7 @@ def batch_gold_telemetry(spark: SparkSession, topics_dir: str, lake_root: str |
     lake = _lake(spark, lake_root)
     extract_to_bronze(spark, topics_dir, lake, "iot_telemetry", run_date)
     gate_to_silver(spark, lake, "iot_telemetry", run_date)
-    compute_telemetry_gold(spark, lake)
+    compute_fact_gold(spark, lake, "iot_telemetry")
     return gold_telemetry_rows(spark, lake)
 
 
@@ -316,7 +348,7 @@ def batch_gold_faults(spark: SparkSession, topics_dir: str, lake_root: str | Non
     lake = _lake(spark, lake_root)
     extract_to_bronze(spark, topics_dir, lake, "events", run_date)
     gate_to_silver(spark, lake, "events", run_date)
-    compute_fault_gold(spark, lake)
+    compute_fact_gold(spark, lake, "events")
     return read_gold(spark, lake, "fact_daily_faults").drop("load_date")
 
 
@@ -365,51 +397,6 @@ def quarantine_summary(spark: SparkSession, topics_dir: str, lake_root: str | No
         "entity", "reason", "rejected", (F.col("rejected") / F.col("messages")).alias("share"))
 
 
-# ---------------------------------------------------------------- incremental extraction
-
-OFFSETS_SCHEMA = T.StructType([
-    T.StructField("partition", T.IntegerType()), T.StructField("last_offset", T.LongType()),
-])
-
-
-def incremental_extract(spark: SparkSession, messages: DataFrame, lake: L.Lake, name: str,
-                        run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Extract only messages after the offsets consumed by earlier runs.
-
-    The consumed offsets are one row per broker partition, so the filter joins
-    a table whose size is bounded by the partition count.  Bronze is written
-    before the offsets, so a run that fails in between is simply repeated.
-    Returns the decoded rows this run added to bronze.
-    """
-    ent = E.entity(name)
-    # Kept apart from the table, which this run replaces.
-    consumed = cut_lineage(L.read_table(spark, lake.offsets(name), OFFSETS_SCHEMA))
-    fresh = (
-        messages.join(F.broadcast(consumed), "partition", "left")
-        .where(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset")))
-        .drop("last_offset")
-    )
-    label = run_label(run_date)
-    # Rows are appended, so an earlier extract of the same run date stays; what a failed
-    # extract has already written is recognized by its offsets and not written again.
-    written = read_bronze(spark, lake, name, label).select("partition", "offset")
-    new = changes.decode(fresh.join(written, ["partition", "offset"], "left_anti").select(*messages.columns), ent)
-    new.write.mode("append").parquet(f"{lake.bronze(name)}/load_date={label}")
-    added = (
-        read_bronze(spark, lake, name, label).join(F.broadcast(consumed), "partition", "left")
-        .where(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset")))
-        .select(*read_bronze(spark, lake, name, label).columns)
-    )
-    progress = (
-        added.groupBy("partition").agg(F.max("offset").alias("last_offset"))
-        .unionByName(consumed)
-        .groupBy("partition").agg(F.max("last_offset").alias("last_offset"))
-        .collect()
-    )
-    spark.createDataFrame(progress, OFFSETS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(lake.offsets(name))
-    return added.select(*changes.decoded_columns(ent))
-
-
 def register_gold_views(spark: SparkSession, lake: L.Lake) -> list[str]:
     """Expose the gold tables of a lake as SQL views named after them."""
     tables = {f"dim_{n}": read_gold(spark, lake, f"dim_{n}") for n in E.DIMENSIONS}

@@ -2,24 +2,26 @@
 
 Layout (every table is Parquet; the root must be shared storage)::
 
-    bronze/<entity>/load_date=yyyyMMdd      decoded messages of a batch run
-    quarantine/<entity>/load_date=yyyyMMdd  rejects of a batch run
+    bronze/<entity>/load_date=yyyyMMdd      decoded messages of a run
+    quarantine/<entity>/load_date=yyyyMMdd  rejects of a run
     silver/<fact>/load_date=yyyyMMdd        readings and events by event date
     silver/<dimension>                      one current table per dimension
+    places/<fact>/block=N                   the event date of each reading and event
     gold/fact_*/load_date=yyyyMMdd          aggregates by event date
     gold/dim_*                              published dimensions
+    versions/<entity>/version=N             which folders of the tables above are current
     stream/bronze/<entity>/batch_id=N       stream bronze by micro-batch
     stream/quarantine/<entity>/batch_id=N   stream rejects by micro-batch
-    stream/touched/<entity>/batch_id=N      event dates a micro-batch rewrites
-    offsets/<entity>                        consumed offsets of incremental extracts
+    offsets/<entity>                        where a live tail started
     checkpoints/<entity>                    streaming checkpoints
     live_tail/                              messages after a tail's start, laid out like a lake
 
-Batch and streaming share the silver and gold layout, so either can maintain
-them (one writer per table at a time).  Partitions are replaced whole by
-overwriting their own folder: Spark swaps the folder's files, an empty result
-leaves an empty partition, and no other partition is touched.  Readers always
-pass a schema, so partition values stay text and empty tables read as empty.
+Tables listed up to ``gold`` are read and written through
+``gridlake.sources.versions``; below each partition they have a folder for every
+write, ``written=...``.  Batch and streaming share them, so either can maintain them
+(one writer per entity at a time).  The stream's own tables are replaced partition
+by partition.  Readers always pass a schema, so partition values stay text and empty
+tables read as empty.
 """
 
 from __future__ import annotations
@@ -38,15 +40,6 @@ class Lake:
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
-    def bronze(self, entity: str) -> str:
-        return self.path("bronze", entity)
-
-    def quarantine(self, entity: str) -> str:
-        return self.path("quarantine", entity)
-
-    def silver(self, entity: str) -> str:
-        return self.path("silver", entity)
-
     def gold(self, table: str) -> str:
         return self.path("gold", table)
 
@@ -56,13 +49,6 @@ class Lake:
     def stream_quarantine(self, entity: str) -> str:
         return self.path("stream", "quarantine", entity)
 
-    def stream_touched(self, entity: str) -> str:
-        return self.path("stream", "touched", entity)
-
-    def stream_pending(self, entity: str, batch_id: int) -> str:
-        """One of two places for a dimension's next state, so the last batch's stays while this one's is written."""
-        return self.path("stream", "pending", entity, f"slot={batch_id % 2}")
-
     def offsets(self, entity: str) -> str:
         return self.path("offsets", entity)
 
@@ -79,28 +65,6 @@ def overwrite_partition(df: DataFrame, table: str, column: str, value: str | int
     df.drop(column).write.mode("overwrite").parquet(f"{table}/{column}={value}")
 
 
-def overwrite_partitions(df: DataFrame, table: str, column: str) -> None:
-    """Replace exactly the partitions present in ``df``; others stay untouched.
-
-    Rows are rebalanced on the partition column first: adaptive execution
-    groups each date's rows into few files, splitting a heavy date across
-    tasks instead of writing one file per task and date.
-    """
-    (
-        df.hint("rebalance", column).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(table)
-    )
-
-
-def clear_partitions(spark: SparkSession, schema: T.StructType, table: str, column: str, values: list[str]) -> None:
-    """Empty the named partitions, for dates whose rows have all moved or vanished."""
-    empty = spark.createDataFrame([], schema)
-    for value in values:
-        overwrite_partition(empty.withColumn(column, F.lit(value)), table, column, value)
-
-
 def overwrite_table(df: DataFrame, table: str, partition_by: str | None = None) -> None:
     """Replace a whole table; a partitioned one is rebalanced on its partition column.
 

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from gridlake.jobs import batch as B
+from gridlake.jobs import incremental
 from gridlake.sources.lake import Lake
 from tests.topics import CHANGELOG, asset, empty_topics, msg, site, write_topic
 
@@ -71,9 +72,9 @@ def test_incremental_extract_reads_each_message_once(spark, scratch, topics):
 
     lake = Lake(os.path.join(scratch, "lake"))
     topic = read_topic(spark, topics, "iot_telemetry")
-    first = B.incremental_extract(spark, topic.where(F.col("offset") < 4), lake, "iot_telemetry", run_date="2025-01-01")
-    second = B.incremental_extract(spark, topic, lake, "iot_telemetry", run_date="2025-01-02")
-    third = B.incremental_extract(spark, topic, lake, "iot_telemetry", run_date="2025-01-03")
+    first = incremental.incremental_extract(spark, topic.where(F.col("offset") < 4), lake, "iot_telemetry", run_date="2025-01-01")
+    second = incremental.incremental_extract(spark, topic, lake, "iot_telemetry", run_date="2025-01-02")
+    third = incremental.incremental_extract(spark, topic, lake, "iot_telemetry", run_date="2025-01-03")
     assert sorted(r["offset"] for r in first.collect()) == [0, 1, 2, 3]
     assert sorted(r["offset"] for r in second.collect()) == [4, 5, 6, 7, 8, 9]
     assert third.count() == 0
@@ -94,8 +95,8 @@ def test_two_extracts_of_one_run_date_keep_all_messages(spark, scratch):
     lake, folder = Lake(os.path.join(scratch, "lake")), os.path.join(scratch, "topics")
     write_topic(spark, folder, "assets", [msg(i, "c", asset(i, f"A{i}")) for i in range(4)])
     topic = spark.read.parquet(os.path.join(folder, "cdc_assets.parquet"))
-    assert B.incremental_extract(spark, topic.where("offset < 2"), lake, "assets").count() == 2
-    assert B.incremental_extract(spark, topic, lake, "assets").count() == 2
+    assert incremental.incremental_extract(spark, topic.where("offset < 2"), lake, "assets").count() == 2
+    assert incremental.incremental_extract(spark, topic, lake, "assets").count() == 2
     assert sorted(r["offset"] for r in B.read_bronze(spark, lake, "assets").collect()) == [0, 1, 2, 3]
 
 
