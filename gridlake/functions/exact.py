@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SCALE = 1_000_000
+LARGE = 1e21
 
 
 def _col(c: str | Column) -> Column:
@@ -22,15 +23,20 @@ def _col(c: str | Column) -> Column:
 
 
 def scaled(c: str | Column) -> Column:
-    """The value in millionths as a whole decimal."""
-    return F.rint(_col(c) * F.lit(SCALE)).cast("decimal(28,0)")
+    """The value in millionths as a whole decimal; 0 for values from LARGE on, which :func:`large` has."""
+    return F.when(F.abs(_col(c)) < LARGE, F.rint(_col(c) * F.lit(SCALE))).when(_col(c).isNotNull(), 0.0).cast("decimal(28,0)")
+
+
+def large(c: str | Column) -> Column:
+    """Values from LARGE on as they are, 0 for all others; a double has no decimals left there."""
+    return F.when(F.abs(_col(c)) >= LARGE, _col(c)).otherwise(0.0)
 
 
 def exact_sum(c: str | Column) -> Column:
     """Sum of values with at most six decimals, as double, in whatever order they come."""
-    return F.sum(scaled(c)).cast("double") / F.lit(float(SCALE))
+    return F.sum(scaled(c)).cast("double") / F.lit(float(SCALE)) + F.sum(large(c))
 
 
 def exact_mean(c: str | Column) -> Column:
     """Arithmetic mean of values with at most six decimals, as double."""
-    return F.sum(scaled(c)).cast("double") / (F.count(_col(c)) * F.lit(float(SCALE)))
+    return (F.sum(scaled(c)).cast("double") + F.sum(large(c)) * F.lit(float(SCALE))) / (F.count(_col(c)) * F.lit(float(SCALE)))

@@ -22,6 +22,11 @@ OPS = ("r", "c", "u", "d")
 IMAGE_OPS = ("r", "c", "u")
 KIND_BY_OP = {"r": "snapshot", "c": "insert", "u": "update", "d": "delete"}
 
+# A number of a JSON text, behind anything but numbers since the one before; strings are passed over whole.
+NUMBER = r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=[\s,}\]])'
+END = "end of message"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 MESSAGE_META = ["partition", "offset", "broker_time"]
 
 
@@ -34,6 +39,20 @@ def envelope_schema(ent: Entity) -> T.StructType:
     ])
 
 
+def parse_strictly(text: Column, schema: T.StructType) -> Column:
+    """A JSON object followed by an end mark, as an array; see :func:`envelope_in`.
+
+    The parser stops behind the first value of a text.  As part of a longer text, an object
+    with anything behind it leaves the end mark out of place.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"op":"{END}"}}]')), T.ArrayType(schema), STRICT)
+
+
+def envelope_in(parsed: Column) -> Column:
+    """The object that was parsed strictly; NULL unless it is the whole text."""
+    return F.when((F.size(parsed) == 2) & (parsed[1]["op"] == END), parsed[0])
+
+
 def parse_once(parsed: Column) -> Column:
     """Evaluate an expensive parse exactly once per row.
 
@@ -61,14 +80,17 @@ def decode(messages: DataFrame, ent: Entity) -> DataFrame:
     ``op`` is the envelope's operation when the value is a JSON object whose op
     is r, c, u or d, else NULL (tombstones and malformed values).  Fields are
     NULL for invalid messages and deletes; undeclared fields are dropped.  A
-    JSON string gives its text unchanged, any other JSON value its JSON text.
+    JSON string gives its text unchanged, any other JSON value its JSON text;
+    numbers are quoted before the parse, so 21.50 keeps its zero (and stays
+    quoted inside a list or object).
     Besides the decoded columns the frame keeps ``key``, ``value`` and
     ``before_id`` (the before-image id of a delete) for later stages.
     """
-    parsed = messages.select(
-        "partition", "offset", "timestamp", "key", "value",
-        parse_once(F.from_json(F.col("value").cast("string"), envelope_schema(ent))).alias("_env"),
+    text = F.regexp_replace(F.col("value").cast("string"), NUMBER, '$1"$2"')
+    listed = messages.select(
+        "partition", "offset", "timestamp", "key", "value", parse_once(parse_strictly(text, envelope_schema(ent))).alias("_listed"),
     )
+    parsed = listed.withColumn("_env", envelope_in(F.col("_listed")))
     op = F.col("_env.op")
     valid = op.isin(*OPS)
     has_image = valid & op.isin(*IMAGE_OPS)
@@ -109,8 +131,9 @@ def classify(messages: DataFrame, ent: Entity) -> DataFrame:
     no hot key either.  Values are compared by their SHA-256 digest (with the
     exact key), so the shuffles carry 32 bytes per message instead of the message.
     """
-    env = F.from_json(F.col("value").cast("string"), T.StructType([T.StructField("op", T.StringType())]))
-    op = env["op"]
+    only_op = T.StructType([T.StructField("op", T.StringType())])
+    messages = messages.select("*", parse_once(parse_strictly(F.col("value").cast("string"), only_op)).alias("_listed"))
+    op = envelope_in(F.col("_listed"))["op"]
     kind = F.when(F.col("value").isNull(), "tombstone").when(~op.isin(*OPS) | op.isNull(), "malformed")
     for code, label in KIND_BY_OP.items():
         kind = kind.when(op == code, label)

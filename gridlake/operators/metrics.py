@@ -139,7 +139,9 @@ def local_daily_energy(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """
     # "localtime" and "Factory" are entries of zone folders, not zones that name a place's clock.
     names = sorted(available_timezones() - {"localtime", "Factory"})
-    zones = sites.select("site_id", F.when(F.col("timezone").isin(*names), F.col("timezone")).alias("_zone"))
+    # The names come from Python; Spark doesn't know all of them.
+    known = F.col("timezone").isin(*names) & F.try_to_timestamp(F.concat(F.lit("2000-01-01 00:00:00 "), "timezone")).isNotNull()
+    zones = sites.select("site_id", F.when(known, F.col("timezone")).alias("_zone"))
     utc = "TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, CAST(unix_micros(timestamp) AS DECIMAL(20, 0)) / 1000000)"
     placed = readings.select("site_id", "timestamp", "power_consumption").join(zones, "site_id", "left").withColumn("timezone", F.coalesce("_zone", F.lit("UTC")))
     day = F.to_date(F.expr(f"convert_timezone('UTC', timezone, {utc})"))

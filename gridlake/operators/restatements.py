@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.functions.exact import SCALE, exact_sum, scaled
+from gridlake.functions.exact import SCALE, exact_sum, large, scaled
 from gridlake.functions.timeutil import utc_day
 from gridlake.operators.latest import latest_per_key
 
@@ -39,7 +39,7 @@ def site_energy_restatements(versions: DataFrame, grace: int = 86_400) -> DataFr
         .agg(
             exact_sum(before).alias("reported_energy"),
             exact_sum(after).alias("final_energy"),
-            (change.cast("double") / float(SCALE)).alias("energy_change"),
+            (change.cast("double") / float(SCALE) + F.sum(large(after)) - F.sum(large(before))).alias("energy_change"),
             F.count_if("_reported").alias("reported_readings"),
             F.count_if(F.col("_next").isNull()).alias("final_readings"),
         )
