@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.timeutil import utc_day
-from gridlake.operators import analytics, bursts, metrics
+from gridlake.operators import analytics, bursts, causes, metrics
 from gridlake.operators.skew import salted_join
 from gridlake.plans import base
 
@@ -37,3 +37,14 @@ def event_burst_detection(spark: SparkSession, topics_dir: str, min_faults: int
     """Bursts of faults of single assets, in the buildings and at the central plants."""
     events = base.events(spark, topics_dir).unionByName(base.silver_table(spark, topics_dir, "plant_events"))
     return bursts.fault_bursts(events, min_faults, window)
+
+
+def fault_root_causes(spark: SparkSession, topics_dir: str, window: int = 1800) -> DataFrame:
+    """Faults that followed one further up, and the farthest asset that faulted, in the buildings and at the plants."""
+    networks = {"events": "assets", "plant_events": "plant_assets"}
+    first, second = (
+        causes.fault_root_causes(base.dimension(spark, topics_dir, assets), base.silver_table(spark, topics_dir, events), window)
+        .select(F.lit(events).alias("entity"), "*")
+        for events, assets in networks.items()
+    )
+    return first.unionByName(second)
