@@ -46,6 +46,6 @@ def test_run_date_filter_prunes_bronze_partitions(spark, scratch):
     for day in ("2025-03-30", "2025-03-31"):
         batch.extract_to_bronze(spark, topics, lake, "iot_telemetry", run_date=day)
     df = batch.read_bronze(spark, lake, "iot_telemetry", "20250331")
-    text = plan_text(df)
-    assert "PartitionFilters: [isnotnull(load_date" in text and "20250331" in text
+    files = df.inputFiles()
+    assert files and all("/load_date=20250331/" in f for f in files)
     assert df.count() == len(CHANGELOG)
