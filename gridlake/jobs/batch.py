@@ -125,12 +125,22 @@ def silver_of(version: Version, dates: list[str] | None = None) -> DataFrame:
     return version.read(f"silver/{ent.name}", schema)
 
 
+def quarantine_of(version: Version, load_date: str | None = None) -> DataFrame:
+    return version.read(f"quarantine/{version.group}", _with_load_date(QUARANTINE_SCHEMA), "load_date", load_date and [load_date])
+
+
+def gold_of(version: Version, table: str) -> DataFrame:
+    if table in GOLD_SCHEMAS:
+        return version.read(f"gold/{table}", _with_load_date(GOLD_SCHEMAS[table]), "load_date")
+    return version.read(f"gold/{table}", silver_schema(E.entity(version.group)))
+
+
 def read_bronze(spark: SparkSession, lake: L.Lake, name: str, load_date: str | None = None) -> DataFrame:
     return bronze_of(Version(spark, lake, name), load_date)
 
 
 def read_quarantine(spark: SparkSession, lake: L.Lake, name: str, load_date: str | None = None) -> DataFrame:
-    return Version(spark, lake, name).read(f"quarantine/{name}", _with_load_date(QUARANTINE_SCHEMA), "load_date", load_date and [load_date])
+    return quarantine_of(Version(spark, lake, name), load_date)
 
 
 def read_silver(spark: SparkSession, lake: L.Lake, name: str) -> DataFrame:
@@ -138,10 +148,7 @@ def read_silver(spark: SparkSession, lake: L.Lake, name: str) -> DataFrame:
 
 
 def read_gold(spark: SparkSession, lake: L.Lake, table: str) -> DataFrame:
-    version = Version(spark, lake, gold_entity(table))
-    if table in GOLD_SCHEMAS:
-        return version.read(f"gold/{table}", _with_load_date(GOLD_SCHEMAS[table]), "load_date")
-    return version.read(f"gold/{table}", silver_schema(E.entity(version.group)))
+    return gold_of(Version(spark, lake, gold_entity(table)), table)
 
 
 # ---------------------------------------------------------------- stages
@@ -355,15 +362,14 @@ def batch_gold_faults(spark: SparkSession, topics_dir: str, lake_root: str | Non
 def table_counts(spark: SparkSession, lake: L.Lake, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Rows of every table a run writes: 6 bronze, 6 silver, 6 quarantine, 8 gold."""
     label = run_label(run_date)
+    versions = {name: Version(spark, lake, name) for name in E.ENTITIES}
     frames = []
-    for name in E.ENTITIES:
-        frames.append(("bronze", f"bronze_{name}", read_bronze(spark, lake, name, label)))
-        frames.append(("silver", f"silver_{name}", read_silver(spark, lake, name)))
-        frames.append(("quarantine", f"quarantine_{name}", read_quarantine(spark, lake, name, label)))
-    for name in E.DIMENSIONS:
-        frames.append(("gold", f"dim_{name}", read_gold(spark, lake, f"dim_{name}")))
-    for table in FACT_GOLD:
-        frames.append(("gold", table, read_gold(spark, lake, table)))
+    for name, version in versions.items():
+        frames.append(("bronze", f"bronze_{name}", bronze_of(version, label)))
+        frames.append(("silver", f"silver_{name}", silver_of(version)))
+        frames.append(("quarantine", f"quarantine_{name}", quarantine_of(version, label)))
+    for table in (*(f"dim_{name}" for name in E.DIMENSIONS), *FACT_GOLD):
+        frames.append(("gold", table, gold_of(versions[gold_entity(table)], table)))
     counted = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "rows")
         for layer, table, df in frames
