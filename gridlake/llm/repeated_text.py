@@ -9,8 +9,11 @@ rank, and both orders are merged.  Neighbours in the order are compared over LEN
 The sort is spread over tasks so that suffixes with an equal start of LENGTH bytes meet:
 each suffix goes where the smallest hash of the short strings within that start sends it.
 Neighbouring suffixes mostly agree on it, so they travel together as one window of text.
-Windows that only one document has are dropped before sorting, and equal windows are
-sorted once.
+
+Before any text moves, documents send only the hashes of their windows and learn which of
+them another document has too.  Of equal windows met in one task, only those of the
+smallest id go on to the sort; so a passage that a third of all documents hold reaches it
+once for each piece of text that was read, not once for each document.
 
 Defined results: a null text counts as an empty one; a document without an id keeps its
 text and removes nothing elsewhere; rows with equal ids count as one document, so they
@@ -30,7 +33,11 @@ from pyspark.sql import functions as F
 from gridlake.llm.batches import text_chunks
 
 LENGTH = 50
-SEED_BYTES = 12  # length of the hashed strings
+SEED_BYTES = 16  # length of the hashed strings
+KEY_BYTES = 6  # of a window's hash; windows that agree on them by chance are only sorted in vain
+BUCKETS = 4  # of hashes for each shuffle partition
+READ_BYTES = 4 << 20  # text whose windows are found at once
+GROUPED_BYTES = 32 << 20  # rows taken at once from sorted input
 FEW_SYMBOLS = 1024  # symbols whose pairs need no names of their own
 SORTED_BYTES = 1 << 20  # text sorted at once, more only for one hash
 
@@ -109,49 +116,162 @@ def _routes(data: np.ndarray) -> np.ndarray:
     return np.minimum(mixed[: len(mixed) - (span - width)], mixed[span - width :])
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of suffixes that go the same way: route, doc_id, start and the text they need."""
-    for chunk in text_chunks(batches, column=1):
-        texts = pc.fill_null(chunk.column(1), "")
-        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-        if offsets[-1] - offsets[0] < LENGTH:
+def _runs(ids: pa.Array, texts: pa.Array) -> tuple[np.ndarray, ...] | None:
+    """Runs of suffixes that go the same way: their text, hashes, documents' ids, starts there, first and last places."""
+    texts = pc.fill_null(texts, "")
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    if offsets[-1] - offsets[0] < LENGTH:
+        return None
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    offsets -= offsets[0]
+    route = _routes(data)
+    # Where a route changes or a document's last full string has begun, a run ends.
+    full = np.maximum(offsets[1:] - LENGTH + 1, offsets[:-1])
+    changed = np.flatnonzero(route[1:] != route[:-1]) + 1
+    edges = np.unique(np.concatenate([changed, offsets[:-1], full]))
+    edges = edges[edges <= len(route)]
+    first, last = edges[:-1], edges[1:]
+    doc = np.searchsorted(offsets, first, side="right") - 1
+    inside = first < full[doc]
+    first, last, doc = first[inside], last[inside], doc[inside]
+    return data, route[first], ids.to_numpy(zero_copy_only=False)[doc], first - offsets[doc], first, last
+
+
+def _keys(route: np.ndarray) -> np.ndarray:
+    """Evenly spread keys of KEY_BYTES bytes."""
+    with np.errstate(over="ignore"):
+        return (route * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - 8 * KEY_BYTES)
+
+
+def _packed(values: np.ndarray, width: int = 8) -> bytes:
+    """All first bytes, then all second ones and so on, which compresses well."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _unpacked(data: bytes, width: int = 8) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :width] = planes.T
+    return out.view("<i8").ravel()
+
+
+def _asking(buckets: int) -> Callable:
+    """Which documents have which keys, in buckets of keys; ``known`` if others are known to have them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, 1, READ_BYTES):
+            found = _runs(chunk.column(0), chunk.column(1))
+            if found is None:
+                continue
+            keys, docs = _keys(found[1]).astype(np.int64), found[2]
+            order = np.lexsort((docs, keys))
+            keys, docs = keys[order], docs[order]
+            new = np.ones(len(keys), bool)
+            new[1:] = (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1])
+            keys, docs = keys[new], docs[new]
+            # A key's smallest and largest id tell the others enough.
+            outer = np.ones(len(keys), bool)
+            outer[1:-1] = (keys[1:-1] != keys[:-2]) | (keys[1:-1] != keys[2:])
+            rows = [(int(docs[0]) % buckets, True, _packed(docs[~outer]), _packed(keys[~outer], KEY_BYTES))] if not outer.all() else []
+            keys, docs = keys[outer], docs[outer]
+            bucket = ((keys >> 16) * buckets) >> (8 * KEY_BYTES - 16)
+            cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                rows.append((int(bucket[a]), False, _packed(docs[a:b]), _packed(keys[a:b], KEY_BYTES)))
+            types = (pa.int64(), pa.bool_(), pa.binary(), pa.binary())
+            arrays = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays, ["bucket", "known", "docs", "keys"])
+
+    return run
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by their first column, in tables that hold all rows of each of its values."""
+    held, size, most = [], 0, GROUPED_BYTES
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size < most:
             continue
-        data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-        offsets -= offsets[0]
-        route = _routes(data)
-        doc = np.repeat(np.arange(len(texts)), np.diff(offsets))[: len(route)]
-        inside = np.arange(len(route)) + LENGTH <= offsets[doc + 1]
-        changed = np.ones(len(route), bool)
-        changed[1:] = (route[1:] != route[:-1]) | (doc[1:] != doc[:-1]) | ~inside[:-1]
-        first = np.flatnonzero(changed & inside)
-        # A run ends where the next one starts or where its document has no full string left.
-        last = np.minimum(np.append(np.flatnonzero(changed), len(route))[np.searchsorted(np.flatnonzero(changed), first) + 1], offsets[doc[first] + 1] - LENGTH + 1)
-        text, bounds = _slices(data, first, last - first + LENGTH - 1)
-        window = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(bounds), pa.py_buffer(text)])
+        table = pa.Table.from_batches(held).combine_chunks()
+        values = table[0].to_numpy()
+        cut = int(np.searchsorted(values, values[-1]))
+        if cut:
+            yield table.slice(0, cut)
+        held = table.slice(cut).to_batches()
+        size = sum(b.nbytes for b in held)
+        most = max(GROUPED_BYTES, 2 * size)
+    if sum(b.num_rows for b in held):
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _answering(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys that several documents have, for each document that has them."""
+    for table in _whole_groups(batches):
+        known = table["known"].to_numpy()
+        docs = [_unpacked(d) for d in table["docs"].to_pylist()]
+        keys = [_unpacked(k, KEY_BYTES) for k in table["keys"].to_pylist()]
+        known = np.repeat(known, [len(d) for d in docs])
+        docs, keys = np.concatenate(docs), np.concatenate(keys)
+        told_docs, told_keys = docs[known], keys[known]
+        docs, keys = docs[~known], keys[~known]
+        if len(keys):
+            order = np.argsort(keys, kind="stable")
+            docs, keys = docs[order], keys[order]
+            cuts = np.flatnonzero(np.diff(keys, prepend=-1))
+            several = np.minimum.reduceat(docs, cuts) < np.maximum.reduceat(docs, cuts)
+            several = np.repeat(several, np.diff(np.append(cuts, len(keys))))
+            docs, keys = docs[several], keys[several]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(route[first].view(np.int64)), chunk.column(0).take(pa.array(doc[first])), pa.array(first - offsets[doc[first]]), window.cast(pa.binary())],
-            ["route", "doc_id", "start", "window"],
+            [pa.array(np.concatenate([told_docs, docs])), pa.array(np.concatenate([told_keys, keys]))], ["doc_id", "key"]
         )
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows that other documents may have: route, doc_id, start and text.
+
+    Instead of its text, a window that a smaller id has in the same piece gives ``stop``:
+    all of it from start to stop goes.  The last three columns are text, id and shared keys.
+    """
+    for batch in batches:
+        batch = batch.select(list(range(batch.num_columns - 3, batch.num_columns)))
+        for chunk in text_chunks([batch.filter(pc.is_valid(batch.column(2)))], 0, READ_BYTES):
+            found = _runs(chunk.column(1), chunk.column(0))
+            if found is None:
+                continue
+            data, route, docs, start, first, last = found
+            wanted = np.isin(_keys(route).astype(np.int64), chunk.column(2).flatten().to_numpy())
+            route, docs, start, first, last = (c[wanted] for c in (route, docs, start, first, last))
+            if not len(route):
+                continue
+            text, bounds = _slices(data, first, last - first + LENGTH - 1)
+            window = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(bounds), pa.py_buffer(text)])
+            code = window.dictionary_encode().indices.to_numpy()
+            owner = np.full(code.max() + 1, np.iinfo(np.int64).max)
+            np.minimum.at(owner, code, docs)
+            copies = docs > owner[code]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.where(copies, docs, route.view(np.int64))), pa.array(docs), pa.array(start),
+                    pa.array(start + last - first + LENGTH - 1, mask=~copies), pc.if_else(pa.array(copies), pa.scalar(None, pa.binary()), window.cast(pa.binary())),
+                ],
+                ["route", "doc_id", "start", "stop", "window"],
+            )
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ranges of documents that repeat text of earlier ones, out of all windows with the same routes."""
-    batches = list(batches)
-    if not sum(b.num_rows for b in batches):
-        return
-    table = pa.Table.from_batches(batches).combine_chunks()
-    route = table["route"].to_numpy()
-    order = np.argsort(route, kind="stable")
-    cuts = np.flatnonzero(np.diff(route[order], prepend=route[order[0]] - 1 if route[order[0]] > -(2**63) else 0) != 0)
-    cuts = cuts if len(cuts) and cuts[0] == 0 else np.concatenate([[0], cuts])
-    docs = table["doc_id"].to_numpy()[order]
-    shared = np.minimum.reduceat(docs, cuts) < np.maximum.reduceat(docs, cuts)
-    sizes = np.diff(np.append(cuts, len(order)))
-    order = order[np.repeat(shared, sizes)]
-    if not len(order):
-        return
-    part = table.take(pa.array(order))
-    del table, batches
+    """Ranges of documents that repeat text of earlier ones, out of windows sorted by route."""
+    for table in _whole_groups(batches):
+        told = table.filter(pc.is_valid(table["stop"]))
+        out = [tuple(told[name].to_numpy() for name in ("doc_id", "start", "stop"))]
+        part = table.filter(pc.is_valid(table["window"])).combine_chunks()
+        if part.num_rows:
+            out += _matches(part)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["doc_id", "first", "last"])
+
+
+def _matches(part: pa.Table) -> list[tuple[np.ndarray, ...]]:
+    """Documents, starts and ends of what repeats an earlier document, by sorting the windows' suffixes."""
     coded = part["window"].combine_chunks().dictionary_encode()
     code, docs, begin = coded.indices.to_numpy(), part["doc_id"].to_numpy(), part["start"].to_numpy()
     owner = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
@@ -194,7 +314,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = holders[_slices(np.arange(len(holders)), low, high - low)[0]]
         out.append((docs[rows], begin[rows] + shift[each], begin[rows] + shift[each] + (last - first)[each] + LENGTH - 1))
         at = upto
-    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["doc_id", "first", "last"])
+    return out
 
 
 def _cutting(names: list[str]) -> Callable:
@@ -221,10 +341,17 @@ def _cutting(names: list[str]) -> Callable:
 
 def remove_repeats(docs: DataFrame, keep: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The columns ``keep`` of each document, n_bytes, n_removed, n_spans (removed runs) and the bytes kept."""
+    buckets = BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    windows = texts.mapInArrow(_windows, "route long, doc_id long, start long, window binary")
-    ranges = windows.repartition("route").mapInArrow(_repeats, "doc_id long, first long, last long")
+    asked = texts.mapInArrow(_asking(buckets), "bucket long, known boolean, docs binary, keys binary")
+    shared = asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_answering, "doc_id long, key long")
+    shared = shared.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias("_keys"))
+    # Both joins take the same columns, so the texts are shuffled once.
+    texts = docs.select(*[F.col(name).alias(f"_kept_{i}") for i, name in enumerate(keep)], F.col(text_col).alias("_text"), F.col(id_col).cast("long").alias("_doc"))
+    windows = texts.join(shared, F.col("_doc") == F.col("_id"), "left").drop("_id")
+    windows = windows.mapInArrow(_windows, "route long, doc_id long, start long, stop long, window binary")
+    ranges = windows.repartition("route").sortWithinPartitions("route").mapInArrow(_repeats, "doc_id long, first long, last long")
     ranges = ranges.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("first", "last")).alias("_ranges"))
     schema = docs.select(*keep).schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
-    joined = docs.join(ranges, F.col(id_col).cast("long") == F.col("_id"), "left").select(*keep, F.col(text_col).alias("_text"), "_ranges")
+    joined = texts.join(ranges, F.col("_doc") == F.col("_id"), "left").drop("_id", "_doc")
     return joined.mapInArrow(_cutting(keep), schema)
