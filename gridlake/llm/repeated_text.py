@@ -33,12 +33,13 @@ from pyspark.sql import functions as F
 from gridlake.llm.batches import text_chunks
 
 LENGTH = 50
-SEED_BYTES = 16  # length of the hashed strings
+SEED_BYTES = 24  # length of the hashed strings, a multiple of 8
 KEY_BYTES = 6  # of a window's hash; windows that agree on them by chance are only sorted in vain
 BUCKETS = 4  # of hashes for each shuffle partition
 READ_BYTES = 4 << 20  # text whose windows are found at once
 GROUPED_BYTES = 32 << 20  # rows taken at once from sorted input
 FEW_SYMBOLS = 1024  # symbols whose pairs need no names of their own
+WINDOW = ["route", "doc_id", "start", "stop", "window"]
 SORTED_BYTES = 1 << 20  # text sorted at once, more only for one hash
 
 
@@ -105,9 +106,11 @@ def _routes(data: np.ndarray) -> np.ndarray:
     x = data.astype(np.uint64)
     for shift in (1, 2, 4):
         x = x[:-shift] | (x[shift:] << np.uint64(8 * shift))
-    tail = x[SEED_BYTES - 8 :]
+    mixed = np.zeros(len(x) - SEED_BYTES + 8, np.uint64)
     with np.errstate(over="ignore"):
-        mixed = (x[: len(tail)] * np.uint64(0x9E3779B97F4A7C15)) ^ (tail * np.uint64(0xC2B2AE3D27D4EB4F))
+        for at in range(0, SEED_BYTES, 8):
+            mixed = (mixed ^ x[at : at + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(29)
         mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
     span, width = LENGTH - SEED_BYTES + 1, 1
     while 2 * width <= span:
@@ -230,8 +233,8 @@ def _answering(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows that other documents may have: route, doc_id, start and text.
 
-    Instead of its text, a window that a smaller id has in the same piece gives ``stop``:
-    all of it from start to stop goes.  The last three columns are text, id and shared keys.
+    Windows that a smaller id has in the same piece give ``stop`` instead of their text: all
+    from start to stop goes.  The last three columns are text, id and shared keys.
     """
     for batch in batches:
         batch = batch.select(list(range(batch.num_columns - 3, batch.num_columns)))
@@ -250,13 +253,17 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner = np.full(code.max() + 1, np.iinfo(np.int64).max)
             np.minimum.at(owner, code, docs)
             copies = docs > owner[code]
+            sent = pa.array(~copies)
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.where(copies, docs, route.view(np.int64))), pa.array(docs), pa.array(start),
-                    pa.array(start + last - first + LENGTH - 1, mask=~copies), pc.if_else(pa.array(copies), pa.scalar(None, pa.binary()), window.cast(pa.binary())),
-                ],
-                ["route", "doc_id", "start", "stop", "window"],
+                [*(pa.array(c[~copies]) for c in (route.view(np.int64), docs, start)), pa.nulls(len(sent) - int(copies.sum()), pa.int64()), window.filter(sent).cast(pa.binary())],
+                WINDOW,
             )
+            if copies.any():
+                docs, start, first, last = (c[copies] for c in (docs, start, first, last))
+                # Windows side by side make one range.
+                head = np.flatnonzero(np.append(True, first[1:] != last[:-1]))
+                stop = start[head] + np.append(last[head[1:] - 1], last[-1]) - first[head] + LENGTH - 1
+                yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in (docs[head], docs[head], start[head], stop)), pa.nulls(len(head), pa.binary())], WINDOW)
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
