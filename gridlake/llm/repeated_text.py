@@ -37,9 +37,8 @@ SEED_BYTES = 24  # length of the hashed strings, a multiple of 8
 KEY_BYTES = 6  # of a window's hash; windows that agree on them by chance are only sorted in vain
 BUCKETS = 4  # of hashes for each shuffle partition
 READ_BYTES = 4 << 20  # text whose windows are found at once
-GROUPED_BYTES = 32 << 20  # rows taken at once from sorted input
+GROUPED_BYTES = 16 << 20  # rows taken at once from sorted input
 FEW_SYMBOLS = 1024  # symbols whose pairs need no names of their own
-WINDOW = ["route", "doc_id", "start", "stop", "window"]
 SORTED_BYTES = 1 << 20  # text sorted at once, more only for one hash
 
 
@@ -158,6 +157,10 @@ def _unpacked(data: bytes, width: int = 8) -> np.ndarray:
     return out.view("<i8").ravel()
 
 
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return ((keys >> 16) * buckets) >> (8 * KEY_BYTES - 16)
+
+
 def _asking(buckets: int) -> Callable:
     """Which documents have which keys, in buckets of keys; ``known`` if others are known to have them."""
 
@@ -177,7 +180,7 @@ def _asking(buckets: int) -> Callable:
             outer[1:-1] = (keys[1:-1] != keys[:-2]) | (keys[1:-1] != keys[2:])
             rows = [(int(docs[0]) % buckets, True, _packed(docs[~outer]), _packed(keys[~outer], KEY_BYTES))] if not outer.all() else []
             keys, docs = keys[outer], docs[outer]
-            bucket = ((keys >> 16) * buckets) >> (8 * KEY_BYTES - 16)
+            bucket = _bucket(keys, buckets)
             cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 rows.append((int(bucket[a]), False, _packed(docs[a:b]), _packed(keys[a:b], KEY_BYTES)))
@@ -230,57 +233,82 @@ def _answering(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows that other documents may have: route, doc_id, start and text.
+def _sending(buckets: int) -> Callable:
+    """Windows that other documents may have, packed by buckets of their routes.
 
-    Windows that a smaller id has in the same piece give ``stop`` instead of their text: all
-    from start to stop goes.  The last three columns are text, id and shared keys.
+    Windows that a smaller id has in the same piece of text go without their text and route:
+    all of them repeats.  The last three columns of the input are text, id and shared keys.
     """
-    for batch in batches:
-        batch = batch.select(list(range(batch.num_columns - 3, batch.num_columns)))
-        for chunk in text_chunks([batch.filter(pc.is_valid(batch.column(2)))], 0, READ_BYTES):
-            found = _runs(chunk.column(1), chunk.column(0))
-            if found is None:
-                continue
-            data, route, docs, start, first, last = found
-            wanted = np.isin(_keys(route).astype(np.int64), chunk.column(2).flatten().to_numpy())
-            route, docs, start, first, last = (c[wanted] for c in (route, docs, start, first, last))
-            if not len(route):
-                continue
-            text, bounds = _slices(data, first, last - first + LENGTH - 1)
-            window = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(bounds), pa.py_buffer(text)])
-            code = window.dictionary_encode().indices.to_numpy()
-            owner = np.full(code.max() + 1, np.iinfo(np.int64).max)
-            np.minimum.at(owner, code, docs)
-            copies = docs > owner[code]
-            sent = pa.array(~copies)
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c[~copies]) for c in (route.view(np.int64), docs, start)), pa.nulls(len(sent) - int(copies.sum()), pa.int64()), window.filter(sent).cast(pa.binary())],
-                WINDOW,
-            )
-            if copies.any():
-                docs, start, first, last = (c[copies] for c in (docs, start, first, last))
-                # Windows side by side make one range.
-                head = np.flatnonzero(np.append(True, first[1:] != last[:-1]))
-                stop = start[head] + np.append(last[head[1:] - 1], last[-1]) - first[head] + LENGTH - 1
-                yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in (docs[head], docs[head], start[head], stop)), pa.nulls(len(head), pa.binary())], WINDOW)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.select(list(range(batch.num_columns - 3, batch.num_columns)))
+            for chunk in text_chunks([batch.filter(pc.is_valid(batch.column(2)))], 0, READ_BYTES):
+                found = _runs(chunk.column(1), chunk.column(0))
+                if found is None:
+                    continue
+                keys = _keys(found[1]).astype(np.int64)
+                wanted = np.isin(keys, chunk.column(2).flatten().to_numpy())
+                if not wanted.any():
+                    continue
+                data = found[0]
+                keys, route, docs, start, first, last = (c[wanted] for c in (keys, *found[1:]))
+                bucket = _bucket(keys, buckets)
+                text, bounds = _slices(data, first, last - first + LENGTH - 1)
+                code = _binaries(text, bounds).dictionary_encode().indices.to_numpy()
+                owner = np.full(code.max() + 1, np.iinfo(np.int64).max)
+                np.minimum.at(owner, code, docs)
+                copies = docs > owner[code]
+                rows = []
+                if copies.any():
+                    told_docs, told_start, told_first, told_last = (c[copies] for c in (docs, start, first, last))
+                    # Windows side by side make one range.
+                    head = np.flatnonzero(np.append(True, told_first[1:] != told_last[:-1]))
+                    span = np.append(told_last[head[1:] - 1], told_last[-1]) - told_first[head] + LENGTH - 1
+                    rows.append((int(told_docs[0]) % buckets, _packed(told_docs[head]), _packed(told_start[head]), _packed(span), None, None))
+                order = np.argsort(bucket, kind="stable")
+                order = order[~copies[order]]
+                bucket, route, docs, start, first, last = (c[order] for c in (bucket, route, docs, start, first, last))
+                spans = last - first + LENGTH - 1
+                text, bounds = _slices(data, first, spans)
+                cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
+                for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                    packed = [_packed(c[a:b]) for c in (docs, start, spans, route.view(np.int64))]
+                    rows.append((int(bucket[a]), *packed, pa.compress(text[bounds[a] : bounds[b]], "zstd", asbytes=True)))
+                arrays = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), *[pa.binary()] * 5), strict=True)]
+                yield pa.RecordBatch.from_arrays(arrays, ["bucket", "docs", "starts", "spans", "routes", "text"])
+
+    return run
+
+
+def _binaries(text: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(text)])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ranges of documents that repeat text of earlier ones, out of windows sorted by route."""
+    """Ranges of documents that repeat text of earlier ones, out of windows sorted by bucket."""
     for table in _whole_groups(batches):
-        told = table.filter(pc.is_valid(table["stop"]))
-        out = [tuple(told[name].to_numpy() for name in ("doc_id", "start", "stop"))]
-        part = table.filter(pc.is_valid(table["window"])).combine_chunks()
-        if part.num_rows:
-            out += _matches(part)
+        out, parts, texts = [], [], []
+        for row in table.to_pylist():
+            docs, starts, spans = (_unpacked(row[name]) for name in ("docs", "starts", "spans"))
+            if row["text"] is None:
+                out.append((docs, starts, starts + spans))
+            else:
+                parts.append((_unpacked(row["routes"]), docs, starts, spans))
+                texts.append(np.frombuffer(pa.decompress(row["text"], int(spans.sum()), "zstd"), np.uint8))
+        if parts:
+            route, docs, starts, spans = (np.concatenate(c) for c in zip(*parts, strict=True))
+            order = np.argsort(route, kind="stable")
+            text, bounds = _slices(np.concatenate(texts), (np.cumsum(spans) - spans)[order], spans[order])
+            windows = _binaries(text, bounds).cast(pa.binary())
+            out += _matches(route[order], docs[order], starts[order], windows)
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["doc_id", "first", "last"])
 
 
-def _matches(part: pa.Table) -> list[tuple[np.ndarray, ...]]:
-    """Documents, starts and ends of what repeats an earlier document, by sorting the windows' suffixes."""
-    coded = part["window"].combine_chunks().dictionary_encode()
-    code, docs, begin = coded.indices.to_numpy(), part["doc_id"].to_numpy(), part["start"].to_numpy()
+def _matches(route: np.ndarray, docs: np.ndarray, begin: np.ndarray, windows: pa.Array) -> list[tuple[np.ndarray, ...]]:
+    """Documents, starts and ends of what repeats an earlier document, by sorting the suffixes of windows in order of route."""
+    coded = windows.dictionary_encode()
+    code = coded.indices.to_numpy()
     owner = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
     np.minimum.at(owner, code, docs)
     held = coded.dictionary
@@ -290,7 +318,7 @@ def _matches(part: pa.Table) -> list[tuple[np.ndarray, ...]]:
     # Equal windows of later documents go as a whole; the first one's suffixes are sorted.
     copies = docs > owner[code]
     out = [(docs[copies], begin[copies], begin[copies] + runs[code[copies]] + LENGTH - 1)]
-    route = part["route"].to_numpy()[np.unique(code, return_index=True)[1]]
+    route = route[np.unique(code, return_index=True)[1]]
     # A route's only window has no other text to match, so it isn't sorted.
     several = np.zeros(len(route), bool)
     several[1:] = route[1:] == route[:-1]
@@ -356,8 +384,8 @@ def remove_repeats(docs: DataFrame, keep: list[str], id_col: str = "doc_id", tex
     # Both joins take the same columns, so the texts are shuffled once.
     texts = docs.select(*[F.col(name).alias(f"_kept_{i}") for i, name in enumerate(keep)], F.col(text_col).alias("_text"), F.col(id_col).cast("long").alias("_doc"))
     windows = texts.join(shared, F.col("_doc") == F.col("_id"), "left").drop("_id")
-    windows = windows.mapInArrow(_windows, "route long, doc_id long, start long, stop long, window binary")
-    ranges = windows.repartition("route").sortWithinPartitions("route").mapInArrow(_repeats, "doc_id long, first long, last long")
+    windows = windows.mapInArrow(_sending(buckets), "bucket long, docs binary, starts binary, spans binary, routes binary, text binary")
+    ranges = windows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeats, "doc_id long, first long, last long")
     ranges = ranges.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("first", "last")).alias("_ranges"))
     schema = docs.select(*keep).schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
     joined = texts.join(ranges, F.col("_doc") == F.col("_id"), "left").drop("_id", "_doc")
