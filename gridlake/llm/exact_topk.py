@@ -130,5 +130,5 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame
 
 
 def whole_vectors(rows: DataFrame, scale: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """Clean vectors with each component x turned into floor(scale * x)."""
+    """Clean vectors, one for each id, with each component x turned into floor(scale * x)."""
     return clean_vectors(rows, id_col, vector_col).withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))

@@ -223,5 +223,5 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
 
 def vectors_of(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """The rows that can be searched, as vec_id and vector."""
+    """The rows that can be searched, one for each id, as vec_id and vector."""
     return clean_vectors(rows, id_col, vector_col)

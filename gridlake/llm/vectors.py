@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 
 def clean_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """vec_id and vector (array of doubles) of the rows that have an id and only finite components."""
+    """vec_id and vector (array of doubles) of the rows that have an id and only finite components.
+
+    Of such rows with equal ids, the one whose vector sorts first counts.
+    """
     finite = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return (
         rows.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
         .where(F.col("vec_id").isNotNull() & (F.size("vector") > 0))
         .where(finite)
+        .groupBy("vec_id")
+        .agg(F.min("vector").alias("vector"))
     )
 
 

@@ -69,3 +69,16 @@ def test_few_candidates_all_return(spark):
     assert exact_topk.top_products(whole, whole, 20).count() == 6
     assert graph_search.nearest(clean, clean, 20).count() == 6
     assert exact_topk.top_products(whole.where("vec_id < 0"), whole, 20).count() == 0
+
+
+@pytest.mark.parametrize("search", ["exact", "graph"])
+def test_repeated_ids_count_once(spark, search):
+    rows = [(i % 12, [float(i % 12 + 1), float(i // 12 + 1)]) for i in range(36)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    if search == "exact":
+        vectors = exact_topk.whole_vectors(table, 64)
+        found = exact_topk.top_products(vectors.where("vec_id = 0"), vectors, 5)
+    else:
+        vectors = graph_search.vectors_of(table)
+        found = graph_search.nearest(vectors.where("vec_id = 0"), vectors, 5)
+    assert [r["vec_id"] for r in found.orderBy("rank").collect()] == [11, 10, 9, 8, 7]
