@@ -59,8 +59,9 @@ LABELS = re.compile(
     r"""replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""",
     re.I,
 )
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-CLOSES = {kind: re.compile(rf"</{kind}\s*[^>]*>", re.I) for kind in HIDDEN if kind != "head"}
+# A tag without an end reaches to the page's end, so each character is read once.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)", re.S)
+CLOSES = {kind: re.compile(rf"</{kind}[^>]*(?:>|\Z)", re.I) for kind in HIDDEN if kind != "head"}
 
 
 class Element:
