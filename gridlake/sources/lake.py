@@ -10,8 +10,9 @@ Layout (every table is Parquet; the root must be shared storage)::
     gold/fact_*/load_date=yyyyMMdd          aggregates by event date
     gold/dim_*                              published dimensions
     versions/<entity>/version=N             which folders of the tables above are current
-    stream/bronze/<entity>/batch_id=N       stream bronze by micro-batch
-    stream/quarantine/<entity>/batch_id=N   stream rejects by micro-batch
+    stream/bronze/<entity>/batches=G/batch_id=N      stream bronze by micro-batch
+    stream/quarantine/<entity>/batches=G/batch_id=N  stream rejects by micro-batch
+    stream/merged/<table>/<entity>/level=N  the same rows in few files, once merged
     offsets/<entity>                        where a live tail started
     checkpoints/<entity>                    streaming checkpoints
     live_tail/                              messages after a tail's start, laid out like a lake

@@ -54,6 +54,10 @@ class Version:
     def has(self, table: str) -> bool:
         return table in self._folders
 
+    def writes(self, table: str, part: str) -> int:
+        """How many writes the current rows of a partition come from."""
+        return len(self._folders.get(table, {}).get(part, []))
+
     def forget(self, table: str) -> None:
         """Leave a table out of the next version."""
         self._folders.pop(table, None)
