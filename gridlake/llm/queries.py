@@ -76,9 +76,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Count and place the credentials in every document."""
     found = secrets.find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
-    counts = [
-        F.size(F.filter("base_spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(secrets.STRONG)
-    ]
+    kinds = F.col("base_spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(secrets.STRONG)]
     return found.select(
         "doc_id",
         *counts,
