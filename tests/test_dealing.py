@@ -6,8 +6,13 @@ import glob
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from gridlake.jobs import batch as B
+from gridlake.sources.lake import Lake
 from gridlake.sources.topics import MESSAGE_SCHEMA, read_topic
+from gridlake.sources.versions import Version
+from tests.topics import CHANGELOG, write_topic
 
 
 def test_messages_of_one_row_group_are_dealt_to_all_cores(spark, scratch):
@@ -29,3 +34,27 @@ def test_messages_of_one_row_group_are_dealt_to_all_cores(spark, scratch):
             spark.conf.set(name, value)
     assert sum(r["count"] for r in dealt) == 20_000
     assert max(r["count"] for r in dealt) < 10_000
+
+
+def test_batch_jobs_store_no_rows_for_later(spark, scratch, monkeypatch):
+    write_topic(spark, scratch, "iot_telemetry", CHANGELOG)
+    lake = Lake(f"{scratch}/lake")
+
+    def fail(*_):
+        raise AssertionError("rows were stored")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", fail)
+    B.run_pipeline(spark, scratch, lake, entities=("iot_telemetry",))
+    bronze, silver = B.read_bronze(spark, lake, "iot_telemetry"), B.read_silver(spark, lake, "iot_telemetry")
+    assert bronze.count() == len(CHANGELOG) and not silver.isEmpty()
+
+
+def test_a_part_is_replaced_as_its_rows_are_dealt(spark, scratch):
+    version = Version(spark, Lake(scratch), "iot_telemetry")
+    for first, value in ((0, "a"), (10, "b"), (20, "a")):
+        version.write_part(spark.range(first, first + 10, numPartitions=3), "bronze/t", "load_date", value)
+    assert len(glob.glob(f"{scratch}/bronze/t/load_date=b/*/*.parquet")) == 3
+    version.publish()
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("load_date", T.StringType())])
+    rows = Version(spark, Lake(scratch), "iot_telemetry").read("bronze/t", schema, "load_date").collect()
+    assert sorted(map(tuple, rows)) == [*((n, "b") for n in range(10, 20)), *((n, "a") for n in range(20, 30))]
