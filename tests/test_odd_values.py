@@ -7,7 +7,8 @@ import os
 import pytest
 
 from gridlake import entities as E
-from gridlake.operators import changes
+from gridlake.jobs import batch
+from gridlake.operators import changes, quality
 from gridlake.plans import assets, energy
 from gridlake.sources.topics import read_topic
 from tests.topics import asset, msg, reading, write_topic
@@ -49,3 +50,17 @@ def test_sums_take_values_of_any_size(spark, scratch):
     assert energy.hourly_environment(spark, folder).first()["avg_temperature"] == pytest.approx(-1e300 / 3)
     assert assets.asset_subtree_energy(spark, folder).first()["subtree_energy"] == pytest.approx(-1e300)
     assert energy.site_daily_rollup(spark, folder).count() == 2
+
+
+def test_rejects_are_those_of_the_gate(spark):
+    """Each odd value is made up; a text with a line break must not pass for two columns."""
+    good = {name: "x" for name in E.TELEMETRY.field_names} | {name: "20.5" for name in E.TELEMETRY.measures}
+    good |= {"id": "1", "timestamp": "2025-01-06T00:06:54Z", "ingested_at": "2025-01-31T00:06:55+01:00"}
+    changed = [{}, {"ingested_at": "2025-01-06T00:06:54Z"}, {"temperature": "20\n30", "humidity": None}, {"temperature": "20.5\n"}, {"id": "1.0"}]
+    changed += [{"temperature": t} for t in ("NaN", "1e999", "1e3", "", "B9A=", None)] + [{"uuid": None}, {"timestamp": "2025-02-30T00:00:00Z"}]
+    rows = [(0, i, None, b"k", b"v", op, None, *(good | c).values()) for i, (op, c) in enumerate([("c", c) for c in changed] + [("d", {}), (None, {})])]
+    decoded = spark.createDataFrame(rows, batch.bronze_schema(E.TELEMETRY))
+    expected = quality.gate(decoded, E.TELEMETRY).where("reason IS NOT NULL").select("offset", "reason").collect()
+    found = quality.rejected(decoded, E.TELEMETRY).select("offset", "reason").collect()
+    assert sorted(found) == sorted(expected) and len(found) == 12
+    assert decoded.where(quality.surely_clean(E.TELEMETRY)).select("offset").collect() == [(1,)]
