@@ -23,7 +23,8 @@ EXACT_DIGITS = 30  # hexadecimal digits that fit a decimal
 
 def is_encoded(text: str) -> Column:
     """Whether a column's text is no number, but padded base64 of at least one byte."""
-    return F.coalesce(to_double(text).isNull() & (F.length(text) % 4 == 0) & F.col(text).rlike(BASE64), F.lit(False))
+    # The length rules out most texts, so it comes first.
+    return F.coalesce((F.length(text) % 4 == 0) & F.col(text).rlike(BASE64) & to_double(text).isNull(), F.lit(False))
 
 
 def plain_number(text: str, decimals: int) -> Column:

@@ -42,3 +42,21 @@ def test_rules(spark):
     assert by["2025-01-01"]["t"] is None and by["junk"]["t"] is None
     assert by["17600"]["dt"] == dt.date(2018, 3, 10) and by["2025-01-01"]["dt"] == dt.date(2025, 1, 1)
     assert by["2025-02-30"]["dt"] is None and by["junk"]["dt"] is None
+
+
+def test_numbers_are_quoted_wherever_strings_end(spark):
+    from gridlake.operators.changes import NUMBER
+
+    # Texts made up for this test, some of them no valid JSON.
+    texts = {
+        '{"a":1.50,"b" : -0.0 ,"c":[2,3E+4],"d":null}': '{"a":"1.50","b" : "-0.0" ,"c":["2","3E+4"],"d":null}',
+        r'{"a":"x\\","b":1,"c":"\",2,","d":3}': r'{"a":"x\\","b":"1","c":"\",2,","d":"3"}',
+        '{"a":":5,","5":"6","b":7}': '{"a":":5,","5":"6","b":"7"}',
+        '{"a":01,"b":2}': '{"a":01,"b":2}',
+        '{"a":1.,"b":2}': '{"a":1.,"b":2}',
+        '{"a":1,"b":"2,3}': '{"a":"1","b":"2,3}',
+        '{"a":' + "1" * 50_000 + 'x,"' + "b" * 50_000: None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = rows.select("text", F.regexp_replace("text", NUMBER, '$1"$2"')).collect()
+    assert dict(map(tuple, found)) == {t: quoted or t for t, quoted in texts.items()}
